@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from fundrisk.functions import ieee_divide, nan_as_zero
 
-_ORDER = Window.orderBy("trade_day")
-_TO_DATE = _ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _order():
+    """Report rows in day order (one row per day, so one task holds them safely)."""
+    return Window.orderBy("trade_day")
+
+
+def _to_date():
+    return _order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_return(report: DataFrame) -> DataFrame:
@@ -43,11 +49,11 @@ def monthly_returns(report: DataFrame) -> DataFrame:
 
 def with_drawdown(report: DataFrame) -> DataFrame:
     """Add ``peak`` (running maximum NAV), ``drawdown`` and ``days_under``."""
-    rows = report.withColumn("_rn", F.row_number().over(_ORDER))
-    rows = rows.withColumn("peak", F.max("net_asset_value").over(_TO_DATE))
+    rows = report.withColumn("_rn", F.row_number().over(_order()))
+    rows = rows.withColumn("peak", F.max("net_asset_value").over(_to_date()))
     rows = rows.withColumn("drawdown", F.col("net_asset_value") - F.col("peak"))
     at_peak = F.when(F.col("net_asset_value") == F.col("peak"), F.col("_rn"))
-    rows = rows.withColumn("_last_peak", F.max(at_peak).over(_TO_DATE))
+    rows = rows.withColumn("_last_peak", F.max(at_peak).over(_to_date()))
     days_under = F.coalesce(F.col("_rn") - F.col("_last_peak"), F.col("_rn"))
     return rows.withColumn("days_under", days_under.cast("bigint")).drop("_rn", "_last_peak")
 
@@ -71,7 +77,7 @@ def yearly_summary(report: DataFrame) -> DataFrame:
 
 def rolling_volatility(report: DataFrame, window: int = 20) -> DataFrame:
     """Trailing mean and sample standard deviation of the return over ``window`` rows."""
-    w = _ORDER.rowsBetween(-(window - 1), Window.currentRow)
+    w = _order().rowsBetween(-(window - 1), Window.currentRow)
     rows = with_return(report)
     full = F.count("r").over(w) == window
     return rows.select(
@@ -88,7 +94,7 @@ def return_var(report: DataFrame, window: int = 250, level: float = 0.95) -> Dat
     quantile; the window holds at most ``window`` values per row.
     """
     pos = max(1, math.ceil(round(window * (1 - level), 9)))
-    w = _ORDER.rowsBetween(-(window - 1), Window.currentRow)
+    w = _order().rowsBetween(-(window - 1), Window.currentRow)
     rows = with_return(report)
     rows = rows.withColumn("_n", F.count("r").over(w)).withColumn("_rs", F.sort_array(F.collect_list("r").over(w)))
     q = F.element_at("_rs", pos)
