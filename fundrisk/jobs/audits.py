@@ -192,15 +192,3 @@ def late_row_impact(spark: SparkSession, root: str) -> DataFrame:
     sel.append(F.coalesce("rows_late", F.lit(0)).cast("bigint").alias("rows_late"))
     return out.select(*sel)
 
-
-def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Selected feed rows classified by the first rule they break (not written)."""
-    plan = fund_report(spark, root)
-    codes = typed_contracts(plan.tables.contracts).select("code").distinct()
-    parts = []
-    for feed in FEEDS:
-        rows = plan.scan(feed, strict=False)
-        tagged = audits.quarantine_reason(feed, rows, codes)
-        parts.append(tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "reason", "rows"))
-    return audits.union_all(parts)
-

@@ -21,13 +21,24 @@ def nan_cells_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _csv_writer(df: DataFrame):
+    """CSV writer keeping text exactly (no trimming), dates as ``yyyy-MM-dd``."""
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_single_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a small table (one row per day) as one CSV file with one header, overwriting.
 
     Only for tables bounded by the calendar: all rows go through one task.
     """
     out = nan_cells_to_null(df).repartition(1).sortWithinPartitions(*order)
-    out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    _csv_writer(out).csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: Sequence) -> None:
@@ -37,7 +48,7 @@ def write_sorted_csv(df: DataFrame, path: str, order: Sequence) -> None:
     sorted; every part file has its own header line.
     """
     out = nan_cells_to_null(df).orderBy(*order)
-    out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    _csv_writer(out).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,6 +62,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("enforceSchema", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
