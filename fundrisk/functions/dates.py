@@ -18,36 +18,44 @@ def day_from_timestamp(c: Column) -> Column:
     return c.cast(T.TimestampNTZType()).cast(T.DateType())
 
 
+def _iso_text(compact: Column) -> Column:
+    """``yyyymmdd`` text as ``yyyy-mm-dd`` (substring work only, no date formatter)."""
+    return F.concat(F.substring(compact, 1, 4), F.lit("-"), F.substring(compact, 5, 2), F.lit("-"), F.substring(compact, 7, 2))
+
+
+def _checked(raw: Column, parsed: Column, label: str, strict: bool) -> Column:
+    if not strict:
+        return parsed
+    return F.when(
+        raw.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit(f"{label}: "), raw.cast("string"))),
+    ).otherwise(parsed)
+
+
 def day_from_yyyymmdd(c: Column, strict: bool = True) -> Column:
     """Date of a ``yyyymmdd`` integer; an impossible date such as 20180230 raises.
 
     With ``strict=False`` an impossible date gives null instead.
     """
     n = c.cast(T.IntegerType())
-    parsed = F.when(
-        (n >= 10000101) & (n <= 99991231), F.try_to_date(n.cast("string"), "yyyyMMdd")
-    )
-    if not strict:
-        return parsed.cast(T.DateType())
-    return F.when(
-        n.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), n.cast("string"))),
-    ).otherwise(parsed).cast(T.DateType())
+    text = n.cast(T.StringType())
+    parsed = F.when((n >= 10000101) & (n <= 99991231), _iso_text(text).try_cast(T.DateType()))
+    return _checked(n, parsed, "not a yyyymmdd date", strict)
 
 
 def day_from_text(c: Column, strict: bool = True) -> Column:
     """Date of text in ``yyyymmdd`` or ``yyyy-mm-dd``; null stays null, anything else raises
-    (or, with ``strict=False``, gives null)."""
+    (or, with ``strict=False``, gives null).
+
+    Built from substrings and a plain cast to ``DATE``, which is much cheaper per row than
+    a pattern-based parser.
+    """
     s = F.trim(c)
-    parsed = F.when(
-        s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd")
-    ).when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
-    if not strict:
-        return parsed.cast(T.DateType())
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("not a trade day: "), c)),
-    ).otherwise(parsed).cast(T.DateType())
+    n = F.length(s)
+    digits8 = (n == 8) & s.try_cast(T.IntegerType()).isNotNull()
+    dashed = (n == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+    iso = F.when(digits8, _iso_text(s)).when(dashed, s)
+    return _checked(c, iso.try_cast(T.DateType()), "not a trade day", strict)
 
 
 def normalize_day(c: Column, data_type: T.DataType, strict: bool = True) -> Column:
