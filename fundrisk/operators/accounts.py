@@ -27,9 +27,9 @@ def fund_pnl_lines(scanned_pnl: DataFrame, cfg: ReportConfig) -> DataFrame:
     return kept.filter(F.col("trade_day").isNotNull() & F.col("pid").isNotNull())
 
 
-def account_pnl(scanned_pnl: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """``trade_day, pid, profit, fee``: sums per account-day, missing amounts as 0."""
-    return fund_pnl_lines(scanned_pnl, cfg).groupBy(*K).agg(
+def account_pnl(scanned_pnl: DataFrame, cfg: ReportConfig, by: tuple[str, ...] = ()) -> DataFrame:
+    """``trade_day, pid, profit, fee``: sums per account-day (and ``by``), missing amounts as 0."""
+    return fund_pnl_lines(scanned_pnl, cfg).groupBy(*by, *K).agg(
         F.sum(z("profit")).alias("profit"), F.sum(z("fee")).alias("fee")
     )
 

@@ -66,14 +66,15 @@ def net_of(long: Column, short: Column, missing_side_as_zero: bool) -> Column:
     return F.when(long.isNotNull() | short.isNotNull(), z(long) - z(short))
 
 
-def contract_measures(valued: DataFrame) -> DataFrame:
-    """Per ``(trade_day, pid, product, code)``: largest margin, gross, long and short value.
+def contract_measures(valued: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``(trade_day, pid, product, code)`` (and ``by``): largest margin, gross, long and
+    short value.
 
     ``product`` follows from ``code`` and adds no groups. Spark aggregates partially before
     the shuffle, so one heavily traded account does not move all its rows.
     """
     v = z("value")
-    return valued.groupBy("trade_day", "pid", "product", "code").agg(
+    return valued.groupBy(*by, "trade_day", "pid", "product", "code").agg(
         F.max("margin").alias("max_margin"),
         F.sum(v).alias("gross"),
         F.sum(F.when(F.col("dir") == "Long", v)).alias("long"),
@@ -81,9 +82,27 @@ def contract_measures(valued: DataFrame) -> DataFrame:
     )
 
 
+def merge_contract_measures(parts: DataFrame) -> DataFrame:
+    """Combine partial per-contract measures (for example one part per export file).
+
+    The largest margin of the parts is the largest margin, and sums of partial sums are the
+    sums; a side missing from every part stays missing.
+    """
+    return parts.groupBy("trade_day", "pid", "product", "code").agg(
+        F.max("max_margin").alias("max_margin"),
+        F.sum("gross").alias("gross"),
+        F.sum("long").alias("long"),
+        F.sum("short").alias("short"),
+    )
+
+
 def account_position_measures(valued: DataFrame, cfg: ReportConfig) -> DataFrame:
     """The 15 position measures per account-day (``K`` plus ``POSITION_MEASURES``)."""
-    per_code = contract_measures(valued)
+    return measures_from_contracts(contract_measures(valued), cfg)
+
+
+def measures_from_contracts(per_code: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Account-day measures from per-contract ``max_margin, gross, long, short``."""
     is_index = in_set(F.col("product"), cfg.index_products)
     is_commodity = ~is_index
     bucket_of = {
