@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundrisk.functions import z
 from fundrisk.operators import accounts, exposure
 from fundrisk.operators import report as report_ops
 from fundrisk.operators.positions import fund_positions, value_positions
@@ -78,6 +79,69 @@ def _as_deltas(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _with_step(typed: DataFrame) -> DataFrame:
+    return typed.withColumn(STEP, F.col("file_tdate").cast("long")).drop("file_tdate")
+
+
+def position_deltas(plan: FundReport, raw: DataFrame) -> DataFrame:
+    """Each valued position row as a per-contract partial (no grouping, so it also runs
+    on a stream): its margin, gross value and its value on its own side."""
+    pos = fund_positions(_with_step(typed_positions(raw, keep=("file_tdate",))), plan.cfg)
+    valued = value_positions(pos, plan.contracts, plan.products, plan.bars)
+    v = z("value")
+    rows = valued.select(
+        STEP,
+        "trade_day",
+        "pid",
+        "product",
+        "code",
+        F.col("margin").alias("max_margin"),
+        v.alias("gross"),
+        F.when(F.col("dir") == "Long", v).alias("long"),
+        F.when(F.col("dir") == "Short", v).alias("short"),
+    )
+    return _as_deltas(rows, "codes")
+
+
+def balance_deltas(plan: FundReport, raw: DataFrame) -> DataFrame:
+    """The fund's balance rows, kept row by row (a repeated row counts twice)."""
+    rows = accounts.fund_balances(_with_step(typed_balances(raw, keep=("file_tdate",))), plan.cfg)
+    return _as_deltas(rows, "balances")
+
+
+def pnl_deltas(plan: FundReport, raw: DataFrame) -> DataFrame:
+    """The fund's attributable P&L lines with missing amounts as 0."""
+    lines = accounts.fund_pnl_lines(_with_step(typed_pnl(raw, keep=("file_tdate",))), plan.cfg)
+    return _as_deltas(lines.withColumn("profit", z("profit")).withColumn("fee", z("fee")), "pnl")
+
+
+def feed_deltas(plan: FundReport, positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> DataFrame:
+    """Row-level deltas of the three raw feeds in one layout; works on streams too."""
+    return (
+        balance_deltas(plan, balances)
+        .unionByName(pnl_deltas(plan, pnl))
+        .unionByName(position_deltas(plan, positions))
+    )
+
+
+def reduce_deltas(rows: DataFrame) -> DataFrame:
+    """Reduce row-level deltas per step and key: P&L summed per account-day, contract
+    partials merged per contract-day; balance rows stay as they are."""
+    bal = rows.filter(F.col("kind") == "balances")
+    pnl = (
+        rows.filter(F.col("kind") == "pnl")
+        .groupBy(STEP, *K)
+        .agg(F.sum("profit").alias("profit"), F.sum("fee").alias("fee"))
+    )
+    codes = rows.filter(F.col("kind") == "codes").groupBy(STEP, "trade_day", "pid", "product", "code").agg(
+        F.max("max_margin").alias("max_margin"),
+        F.sum("gross").alias("gross"),
+        F.sum("long").alias("long"),
+        F.sum("short").alias("short"),
+    )
+    return bal.unionByName(_as_deltas(pnl, "pnl")).unionByName(_as_deltas(codes, "codes"))
+
+
 def write_day_partitions(rows: DataFrame, days: Iterable[dt.date], path: str) -> None:
     """Replace the ``trade_day`` folders of ``days`` under ``path`` with ``rows``.
 
@@ -147,27 +211,17 @@ class DeltaStore:
 
     # -- deltas ------------------------------------------------------------------------
     def step_deltas(self, positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> DataFrame:
-        """Each step's contribution, reduced per key: raw feed rows carry their step in
-        ``file_tdate`` and never mix with another step's rows."""
-        def with_step(typed: DataFrame) -> DataFrame:
-            return typed.withColumn(STEP, F.col("file_tdate").cast("long")).drop("file_tdate")
-
-        keep = ("file_tdate",)
-        pos = fund_positions(with_step(typed_positions(positions, keep=keep)), self.cfg)
-        valued = value_positions(pos, self.plan.contracts, self.plan.products, self.plan.bars)
-        codes = exposure.contract_measures(valued, by=(STEP,))
-        bal = accounts.fund_balances(with_step(typed_balances(balances, keep=keep)), self.cfg)
-        sums = accounts.account_pnl(with_step(typed_pnl(pnl, keep=keep)), self.cfg, by=(STEP,))
-        return (
-            _as_deltas(bal, "balances")
-            .unionByName(_as_deltas(sums, "pnl"))
-            .unionByName(_as_deltas(codes, "codes"))
-        )
+        """Each file day's contribution, reduced per key; a row's step is its ``file_tdate``,
+        so rows of different steps never mix."""
+        return reduce_deltas(feed_deltas(self.plan, positions, balances, pnl))
 
     def apply(self, steps: list[int], positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> list[dt.date]:
         """Record the deltas of ``steps`` (their folders are replaced) and upsert the
         account-days they touch; returns the touched trade days."""
-        deltas = self.step_deltas(positions, balances, pnl)
+        return self.apply_deltas(steps, self.step_deltas(positions, balances, pnl))
+
+    def apply_deltas(self, steps: list[int], deltas: DataFrame) -> list[dt.date]:
+        """Store reduced ``deltas`` under their steps and upsert the touched account-days."""
         (
             deltas.repartition(STEP)
             .write.mode("overwrite")
@@ -175,6 +229,8 @@ class DeltaStore:
             .partitionBy(STEP)
             .parquet(self._p("deltas"))
         )
+        if not table_exists(self.spark, self._p("deltas")):
+            return []
         written = self.spark.read.parquet(self._p("deltas")).filter(F.col(STEP).isin(steps))
         days = _days(written)
         self.refresh_days(days)
