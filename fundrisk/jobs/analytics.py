@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundrisk.config import DEFAULT_CONFIG
 from fundrisk.jobs.audits import feed_days
 from fundrisk.jobs.core import fund_report
-from fundrisk.operators import account_views, breakdowns, performance, pricing
+from fundrisk.operators import account_views, breakdowns, performance, pricing, simulation
 from fundrisk.operators.positions import fund_positions, position_lots, value_positions
 from fundrisk.sources.tables import typed_bars
 
@@ -191,3 +191,41 @@ def report_for_period(
         "net_asset_value",
     )
 
+
+
+def monte_carlo_var(
+    spark: SparkSession,
+    root: str,
+    paths: int = 10000,
+    horizons: tuple[int, ...] = (1, 10),
+    levels: tuple[float, ...] = simulation.LEVELS,
+    seed: int = 20180101,
+) -> DataFrame:
+    """Loss quantiles of the fund's positions on its last report day with positions, from
+    ``paths`` bootstrapped price paths per horizon over the bar history up to that day."""
+    plan = fund_report(spark, root)
+    valued = plan.valued_positions
+    as_of = valued.agg(F.max("trade_day")).first()[0]
+    schema = "as_of_day DATE, horizon_days INT, paths INT, level DOUBLE, value_at_risk DOUBLE, expected_shortfall DOUBLE"
+    if as_of is None:
+        return spark.createDataFrame([], schema)
+    exposure = simulation.net_exposure(valued, as_of).checkpoint()
+    returns = simulation.bar_returns(typed_bars(plan.tables.bars), last_day=as_of).checkpoint()
+    parts = []
+    for h in horizons:
+        losses = simulation.path_losses(exposure, returns, paths, h, seed + h, plan.cfg.max_broadcast_rows).checkpoint()
+        q = simulation.loss_quantiles(losses, levels)
+        parts.append(
+            q.select(
+                F.lit(as_of).alias("as_of_day"),
+                F.lit(h).alias("horizon_days"),
+                F.lit(paths).alias("paths"),
+                "level",
+                "value_at_risk",
+                "expected_shortfall",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("horizon_days", "level")
