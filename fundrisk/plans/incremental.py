@@ -221,9 +221,15 @@ class DeltaStore:
         return self.apply_deltas(steps, self.step_deltas(positions, balances, pnl))
 
     def apply_deltas(self, steps: list[int], deltas: DataFrame) -> list[dt.date]:
-        """Store reduced ``deltas`` under their steps and upsert the touched account-days."""
+        """Store reduced ``deltas`` under their steps and upsert the touched account-days.
+
+        Rows are spread over tasks by account (a large step is not one task) and sorted by
+        day within each file, so the refresh's filter on ``trade_day`` skips the row groups
+        of other days through Parquet statistics.
+        """
         (
-            deltas.repartition(STEP)
+            deltas.repartition(STEP, "pid")
+            .sortWithinPartitions(STEP, "trade_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(STEP)
