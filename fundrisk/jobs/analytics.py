@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,12 +202,17 @@ def monte_carlo_var(
     horizons: tuple[int, ...] = (1, 10),
     levels: tuple[float, ...] = simulation.LEVELS,
     seed: int = 20180101,
+    as_of: str | None = None,
 ) -> DataFrame:
-    """Loss quantiles of the fund's positions on its last report day with positions, from
-    ``paths`` bootstrapped price paths per horizon over the bar history up to that day."""
+    """Loss quantiles of the fund's positions on the report day ``as_of`` (ISO date; by
+    default the last day with valued positions), from ``paths`` bootstrapped price paths per
+    horizon over the bar history up to that day, so no later price enters."""
     plan = fund_report(spark, root)
     valued = plan.valued_positions
-    as_of = valued.agg(F.max("trade_day")).first()[0]
+    if as_of is None:
+        as_of = valued.agg(F.max("trade_day")).first()[0]
+    else:
+        as_of = dt.date.fromisoformat(as_of)
     schema = "as_of_day DATE, horizon_days INT, paths INT, level DOUBLE, value_at_risk DOUBLE, expected_shortfall DOUBLE"
     if as_of is None:
         return spark.createDataFrame([], schema)
