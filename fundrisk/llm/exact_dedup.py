@@ -92,7 +92,8 @@ def duplicate_groups(
     joined = runs.join(F.broadcast(_border_groups(runs)), ["part", "run"], "left")
     own = F.struct(F.col("part").alias("p"), F.col("run").alias("r"), "leader")
     grouped = joined.select("id", "digest", F.coalesce("start", own).alias("start")).select("id", "digest", "start.*")
-    sizes = grouped.groupBy("p", "r").agg(F.count("*").alias("size")).filter("size > 1")
+    # Stored first, so that the join deals both sides out itself and can split a large group.
+    sizes = settle(grouped.groupBy("p", "r").agg(F.count("*").alias("size")).filter("size > 1"))
     return grouped.join(sizes, ["p", "r"], "left").select(
         F.col("id").alias(id_column),
         F.col("leader").alias("keep_id"),

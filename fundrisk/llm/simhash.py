@@ -158,4 +158,5 @@ def near_duplicates(
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = linked.join(named, "root").select("fingerprint", "component_id")
     classes = distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(classes, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    # Stored first, so that the join deals both sides out itself and can split a common fingerprint.
+    return marked.join(settle(classes), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
