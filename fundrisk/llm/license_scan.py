@@ -22,10 +22,10 @@ def canonical(text: Column) -> Column:
     """The text's words in lower case with one spelling each, one space between them."""
     kept = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), _TITLE_LINE, "")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # one pattern finds them all, so a text is only rewritten where it has one
+    standardised = plain
     for spelling, standard in EQUIVALENT.items():
-        plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {standard} "))
-    return F.trim(F.regexp_replace(plain, " +", " "))
+        standardised = F.replace(standardised, F.lit(f" {spelling} "), F.lit(f" {standard} "))
+    return F.trim(F.when(plain.rlike(f" (?:{'|'.join(EQUIVALENT)}) "), standardised).otherwise(plain))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -50,6 +50,8 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_column: st
         F.array(F.struct(F.lit("document").alias("extent"), F.col("text").alias("unit"))),
         F.when(F.instr("text", "\n") > 0, F.transform(F.split("text", "\n"), lambda t: F.struct(F.lit("line").alias("extent"), t.alias("unit")))).otherwise(F.array()),
     )
-    hashed = rows.select("id", F.inline(units)).select("id", "extent", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
+    # A digest that can't be null needs no null check, for which it would be computed twice.
+    digest = F.coalesce(F.sha2(canonical(F.col("unit")), 256), F.lit(""))
+    hashed = rows.select("id", F.inline(units)).select("id", "extent", digest.alias("digest"))
     found = hashed.join(digests, "digest").groupBy("id", "licence", "extent").agg(F.count("*").alias("n"))
     return found.withColumnRenamed("id", id_column)
