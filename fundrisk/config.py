@@ -15,11 +15,11 @@ class ReportConfig:
         (compared exactly, case and spaces count).
     index_products: products that are stock-index futures; all others are commodities.
     excluded_substrings: an account whose id contains any of these is left out.
-    bar_years: calendar years of daily bars used for valuation; ``None`` keeps all.
+    bar_years: calendar years of daily bars to read; ``None`` keeps all.
     missing_side_as_zero: when netting long against short per account, count a side that
         is not held as 0 instead of leaving the net missing.
-    max_broadcast_rows: a lookup side is broadcast only when its row count is at most this;
-        larger sides are joined by shuffle.
+    max_broadcast_bytes: a lookup side is broadcast only when its plan's size is at most
+        this; larger sides are joined by shuffle.
     """
 
     start: int = 20180101
@@ -28,12 +28,14 @@ class ReportConfig:
     session_exchange: str = "SESH"
     index_products: tuple[str, ...] = ("if", "ih", "ic")
     excluded_substrings: tuple[str, ...] = ("_", "-", "ve")
-    bar_years: tuple[int, ...] | None = (2016, 2017, 2018)
+    bar_years: tuple[int, ...] | None = None
     missing_side_as_zero: bool = False
-    max_broadcast_rows: int = 5_000_000
+    max_broadcast_bytes: int = 64 << 20
 
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
 
 
 DEFAULT_CONFIG = ReportConfig()
+#: Years of daily bars that the market-data load and the CSV export tree cover.
+EXPORTED_BAR_YEARS = (2016, 2017, 2018)

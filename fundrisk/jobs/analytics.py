@@ -217,10 +217,10 @@ def monte_carlo_var(
     if as_of is None:
         return spark.createDataFrame([], schema)
     exposure = simulation.net_exposure(valued, as_of).checkpoint()
-    returns = simulation.bar_returns(typed_bars(plan.tables.bars), last_day=as_of).checkpoint()
+    returns = simulation.held_returns(exposure, plan.tables.bars, as_of).checkpoint()
     parts = []
     for h in horizons:
-        losses = simulation.path_losses(exposure, returns, paths, h, seed + h, plan.cfg.max_broadcast_rows).checkpoint()
+        losses = simulation.path_losses(exposure, returns, paths, h, seed + h, plan.cfg.max_broadcast_bytes).checkpoint()
         q = simulation.loss_quantiles(losses, levels)
         parts.append(
             q.select(

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundrisk.config import EXPORTED_BAR_YEARS
 from fundrisk.functions import product_of
 from fundrisk.jobs.core import fund_report
 from fundrisk.jobs.exports import output_dir
@@ -88,7 +89,7 @@ def ingest_market_data(spark: SparkSession, root: str) -> DataFrame:
     for name, df in lookups.items():
         df.write.mode("overwrite").parquet(os.path.join(base, name))
     bars_path = os.path.join(base, "daily_bars")
-    typed_bars(tables.bars, plan.cfg.bar_years).write.mode("overwrite").parquet(bars_path)
+    typed_bars(tables.bars, EXPORTED_BAR_YEARS).write.mode("overwrite").parquet(bars_path)
     return spark.read.parquet(bars_path)
 
 
@@ -96,18 +97,15 @@ def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Split selected feed rows into accepted and quarantined; count per feed and reason.
 
     Rows are never dropped and a bad row never fails the job: an unreadable day becomes
-    the reason ``bad_day``. Each feed is written once, partitioned by ``status``.
+    the reason ``bad_day``. Rows are stored as they came, with their reason, so that they can be
+    repaired. Each feed is written once, partitioned by ``status``.
     """
     plan = fund_report(spark, root)
     base = output_dir(spark, "quarantine_feed_rows", root)
     codes = typed_contracts(plan.tables.contracts).select("code").distinct()
     parts = []
     for feed in FEEDS:
-        raw = plan.selected(feed)
-        typed_names = ("trade_day", "pid", "code", "dir", "prev_pos", "cur_pos", "balance", "occupied", "profit", "fee")
-        extra = tuple(c for c in raw.columns if c not in typed_names)
-        typed = {"positions": typed_positions, "balances": typed_balances, "daily_pnl": typed_pnl}[feed](raw, extra, False)
-        tagged = audits.quarantine_reason(feed, typed, codes)
+        tagged = audits.tagged_rows(feed, plan.selected(feed), codes)
         status = F.when(F.col("reason") == "ok", F.lit("accepted")).otherwise(F.lit("quarantined"))
         path = os.path.join(base, feed)
         tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)

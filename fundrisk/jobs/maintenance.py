@@ -6,6 +6,7 @@ its parameters as keywords.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from fundrisk.config import DEFAULT_CONFIG, ReportConfig
 from fundrisk.jobs.exports import output_dir
 from fundrisk.operators import report as report_ops
 from fundrisk.plans.fund_report import FundReport
-from fundrisk.plans.incremental import DeltaStore, read_day_table, run_by_file_day, write_day_partitions
-from fundrisk.sources.tables import load_tables, typed_day
+from fundrisk.plans.incremental import PRESENT, DeltaStore, read_day_table, row_marks, run_by_file_day, write_day_partitions
+from fundrisk.sources.tables import TABLE_NAMES, load_tables, typed_day
 
 K = ["trade_day", "pid"]
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
+MARKET = ("trade_calendar", "contracts", "products", "daily_bars")
 
 
 def _report_tdates(plan: FundReport) -> list[int]:
@@ -27,24 +29,31 @@ def _report_tdates(plan: FundReport) -> list[int]:
     return [r["tdate"] for r in plan.report_days.select("tdate").collect()]
 
 
+def state_folder(spark: SparkSession, job: str, root: str, plan: FundReport, tables: tuple[str, ...] = MARKET) -> str:
+    """The stored state of ``job`` for these inputs: another one for each configuration and content of ``tables``."""
+    marks = [row_marks(plan.tables.by_name(t).withColumn("_all", F.lit(0)), "_all") for t in tables]
+    key = hashlib.sha256(repr((plan.cfg, marks)).encode()).hexdigest()[:16]
+    return os.path.join(output_dir(spark, job, root), STATE_VERSION, key)
+
+
 def incremental_daily_update(
     spark: SparkSession,
     root: str,
     cfg: ReportConfig = DEFAULT_CONFIG,
     state_dir: str | None = None,
     stop_after: int | None = None,
-    file_days_per_batch: int = 32,
+    at_once: int = 8,
 ) -> DataFrame:
     """Process the export files one file day at a time and return the maintained report.
 
-    Safe to stop and rerun: finished file days are skipped, an interrupted one is redone.
-    ``file_days_per_batch`` consecutive file days share one Spark job while each keeps its
-    own stored step (1 runs them strictly one by one).
+    Safe to stop and rerun: file days whose rows are unchanged are skipped, all others are
+    redone. Unless ``state_dir`` is given, each configuration and each content of the market
+    tables has a state of its own. ``at_once`` file days are processed side by side.
     """
     plan = FundReport(load_tables(spark, root), cfg)
-    path = state_dir or os.path.join(output_dir(spark, "incremental_daily_update", root), STATE_VERSION)
+    path = state_dir or state_folder(spark, "incremental_daily_update", root, plan)
     store = DeltaStore(spark, path, plan)
-    run_by_file_day(store, _report_tdates(plan), stop_after=stop_after, file_days_per_batch=file_days_per_batch)
+    run_by_file_day(store, _report_tdates(plan), stop_after=stop_after, at_once=at_once)
     rep = store.report()
     if rep is None:
         return report_ops.fund_daily_report(plan.account_daily).limit(0).select(*INCREMENTAL_COLUMNS)
@@ -99,7 +108,7 @@ def upsert_account_days(
     new_days = full.report_days.filter(F.col("tdate") > F.lit(after)).select("tdate")
     touched_parts = []
     for feed in ("positions", "balances", "daily_pnl"):
-        rows = full.tables.feed(feed).join(F.broadcast(new_days.withColumnRenamed("tdate", "file_tdate")), "file_tdate", "left_semi")
+        rows = full.tables.feed(feed).join(new_days.withColumnRenamed("tdate", "file_tdate"), "file_tdate", "left_semi")
         touched_parts.append(
             rows.select(typed_day(rows).alias("trade_day"), F.col("pid").cast("string").alias("pid"))
         )
@@ -125,12 +134,14 @@ def account_daily_upsert(
     table_path: str | None = None,
 ) -> DataFrame:
     """Build the account-day table from report days up to ``first_end``, then upsert the
-    later days up to ``end``; returns the stored table."""
+    later days up to ``end``; returns the stored table.
+
+    The build replaces whatever the table held before.
+    """
     tables = load_tables(spark, root)
-    path = table_path or os.path.join(output_dir(spark, "account_daily_upsert", root), STATE_VERSION, str(first_end))
-    initial = FundReport(tables, cfg.with_(end=first_end)).account_daily.checkpoint()
-    days = [r["trade_day"] for r in initial.select("trade_day").distinct().collect()]
-    write_day_partitions(initial, days, path)
+    path = table_path or os.path.join(output_dir(spark, "account_daily_upsert", root), STATE_VERSION)
+    initial = FundReport(tables, cfg.with_(end=first_end)).account_daily.withColumn(PRESENT, F.lit(True))
+    initial.repartition(*K).write.mode("overwrite").partitionBy("trade_day").parquet(path)
     table = upsert_account_days(spark, path, tables, cfg, first_end, end)
     return table.select(*UPSERT_COLUMNS)
 
@@ -175,10 +186,11 @@ def backfill_report_days(
 ) -> DataFrame:
     """Rewrite the stored fund report for the trade days ``[first, last]``; restate later NAV.
 
-    A stored report is created first when none exists at ``report_path``.
+    A stored report is created first when none exists at ``report_path``. Unless that is
+    given, each configuration and each content of the tables has a report of its own.
     """
     plan = FundReport(load_tables(spark, root), cfg)
-    path = report_path or os.path.join(output_dir(spark, "backfill_report_days", root), STATE_VERSION)
+    path = report_path or state_folder(spark, "backfill_report_days", root, plan, TABLE_NAMES)
     if read_day_table(spark, path) is None:
         full = report_ops.running_nav(
             report_ops.with_daily_return(report_ops.with_margin_proportions(plan.fund_totals))

@@ -87,7 +87,7 @@ def top_accounts_by_exposure(account_days: DataFrame, k: int = 10) -> DataFrame:
     gross = sum((z(c) for c in GROSS_PARTS[1:]), z(GROSS_PARTS[0]))
     rows = account_days.filter(F.col("trade_day").isNotNull()).groupBy(*K).agg(F.sum(gross).alias("gross"))
     totals = _day_totals(rows, {"gross": "_day_gross"})
-    top = top_k_per_group(rows, ["trade_day"], [F.col("gross").desc(), F.col("pid").asc()], k, ["pid"])
+    top = top_k_per_group(rows, ["trade_day"], [F.col("gross").desc(), F.col("pid").asc()], k)
     return top.join(totals, "trade_day").select(
         "trade_day",
         F.col("rank").cast("int").alias("rank"),

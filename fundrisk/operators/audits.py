@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundrisk.config import ReportConfig
 from fundrisk.functions import excluded, ieee_divide, kept_account, nan_to_null, z
 from fundrisk.operators.accounts import balance_pnl_outer, is_zero_balance
+from fundrisk.sources.tables import typed_balances, typed_pnl, typed_positions
 
 K = ["trade_day", "pid"]
 
@@ -299,6 +300,13 @@ def validate_lookup_tables(calendar: DataFrame, contracts: DataFrame, products:
     return union_all(parts)
 
 
+def tagged_rows(feed: str, raw: DataFrame, known_codes: DataFrame) -> DataFrame:
+    """The raw rows with all columns as they came, and the ``reason`` of ``quarantine_reason``."""
+    typed = {"positions": typed_positions, "balances": typed_balances, "daily_pnl": typed_pnl}[feed]
+    kept = typed(raw.withColumn("_raw", F.struct(*raw.columns)), ("_raw",), False)
+    return quarantine_reason(feed, kept, known_codes).select("_raw.*", "reason")
+
+
 def quarantine_reason(feed: str, rows: DataFrame, known_codes: DataFrame) -> DataFrame:
     """Tag each raw selected row with the first rule it breaks, or ``ok``.
 

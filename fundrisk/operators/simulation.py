@@ -1,18 +1,15 @@
-"""Monte Carlo value at risk of the fund's positions by bootstrapping past bar returns.
+"""Monte Carlo value at risk of the fund's positions by bootstrapping past market days.
 
-Every simulated path draws ``horizon`` past trading days at random (with replacement) and
-moves every contract by its own close-to-close return of each drawn day, so the
-co-movement of contracts on a real day is kept. A contract's path compounds its returns;
-the path's loss is the fund's net signed value per contract times minus its price change,
-summed over contracts.
+Every simulated path draws ``horizon`` past trading days at random (with replacement). A
+drawn day moves every contract by its own close-to-close return of that day, or by its
+product's if the contract had none, so contracts listed later move too and the co-movement of
+a real day is kept. A path compounds its returns; its loss is the fund's net signed value per
+contract times minus its price change, summed over contracts.
 
 The draws come from a hash of ``(seed, path, step)``, not from a random generator's state,
-so a recomputed partition (after a lost executor) draws the same days. A contract without
-a bar on a drawn day (not listed yet, or no trade) does not move on that step.
-
-The work is joins and groupings: paths x steps meet the returns on the drawn day index,
-sums of log returns are grouped per ``(path, code)``, losses per path, and the quantiles
-come from a mergeable percentile sketch, so no stage gathers all paths in one place.
+so a recomputed partition (after a lost executor) draws the same days. Paths of one day need
+one loss per past day, from which they draw. Quantiles come from a mergeable percentile
+sketch, so no stage gathers all paths in one place.
 """
 
 from __future__ import annotations
@@ -20,38 +17,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundrisk.functions import z
 from fundrisk.operators.joins import broadcast_if_small
+from fundrisk.operators.market_risk import scenario_moves, signed_value
 
 LEVELS = (0.95, 0.99)
 
 
-def bar_returns(bars: DataFrame, first_day=None, last_day=None) -> DataFrame:
-    """``day_index, trade_day, code, log_return`` of each contract's close-to-close moves.
+def held_returns(exposure: DataFrame, bars: DataFrame, until) -> DataFrame:
+    """``day_index, trade_day, code, log_return`` of each held contract on each past market day.
 
-    ``day_index`` numbers the distinct trading days with at least one return (0-based,
-    ascending), the set the simulation draws from.
+    ``day_index`` numbers the market days from 0, the set the simulation draws from.
     """
-    w = Window.partitionBy("code").orderBy("trade_day")
-    moves = bars.select("trade_day", "code", "close").withColumn("prev_close", F.lag("close").over(w))
-    valid = (F.col("prev_close") > 0) & (F.col("close") > 0)
-    rets = moves.filter(valid).select("trade_day", "code", F.log(F.col("close") / F.col("prev_close")).alias("log_return"))
-    if first_day is not None:
-        rets = rets.filter(F.col("trade_day") >= F.lit(first_day))
-    if last_day is not None:
-        rets = rets.filter(F.col("trade_day") <= F.lit(last_day))
+    moves = scenario_moves(exposure, bars, until)
     # One row per trading day, so the unpartitioned window ranks a calendar's worth of rows.
-    days = rets.select("trade_day").distinct().withColumn(
-        "day_index", F.row_number().over(Window.orderBy("trade_day")) - 1
-    )
-    return rets.join(days, "trade_day")
+    days = moves.select("trade_day").distinct().withColumn("day_index", F.row_number().over(Window.orderBy("trade_day")) - 1)
+    return moves.join(days, "trade_day").select("day_index", "trade_day", "code", F.log1p("move").alias("log_return"))
 
 
 def net_exposure(valued: DataFrame, day) -> DataFrame:
     """``code, net_value``: long minus short value per contract of the fund on ``day``."""
-    on_day = valued.filter(F.col("trade_day") == F.lit(day))
-    signed = F.when(F.col("dir") == "Long", z("value")).when(F.col("dir") == "Short", -z("value")).otherwise(F.lit(0.0))
-    return on_day.groupBy("code").agg(F.sum(signed).alias("net_value"))
+    return valued.filter(F.col("trade_day") == F.lit(day)).groupBy("code").agg(F.sum(signed_value()).alias("net_value"))
 
 
 def drawn_days(spark: SparkSession, paths: int, horizon: int, days: int, seed: int) -> DataFrame:
@@ -64,24 +49,21 @@ def drawn_days(spark: SparkSession, paths: int, horizon: int, days: int, seed: i
     )
 
 
-def path_losses(
-    exposure: DataFrame, returns: DataFrame, paths: int, horizon: int, seed: int, max_broadcast_rows: int
-) -> DataFrame:
+def path_losses(exposure: DataFrame, returns: DataFrame, paths: int, horizon: int, seed: int, max_broadcast_bytes: int) -> DataFrame:
     """``path, loss`` of every simulated path (a gain is a negative loss)."""
     spark = exposure.sparkSession
     days = returns.agg(F.max("day_index")).first()[0]
     if days is None:
         return spark.createDataFrame([], "path BIGINT, loss DOUBLE")
-    held = broadcast_if_small(exposure.filter(F.col("net_value") != 0), max_broadcast_rows)
-    held_returns = returns.join(held.select("code"), "code", "left_semi").select("day_index", "code", "log_return")
     draws = drawn_days(spark, paths, horizon, days + 1, seed)
-    moved = draws.join(broadcast_if_small(held_returns, max_broadcast_rows), "day_index")
-    per_code = moved.groupBy("path", "code").agg(F.sum("log_return").alias("log_move"))
-    change = F.col("net_value") * F.expm1(F.col("log_move"))
-    per_path = per_code.join(held, "code").groupBy("path").agg(F.sum(-change).alias("loss"))
-    # Paths whose drawn days move none of the held contracts lose nothing.
-    every = spark.range(paths).withColumnRenamed("id", "path")
-    return every.join(per_path, "path", "left").select("path", F.coalesce("loss", F.lit(0.0)).alias("loss"))
+    held = broadcast_if_small(exposure, max_broadcast_bytes)
+    loss = F.sum(-F.col("net_value") * F.expm1("log_return")).alias("loss")
+    if horizon == 1:
+        by_day = returns.join(held, "code").groupBy("day_index").agg(loss)
+        return draws.join(broadcast_if_small(by_day, max_broadcast_bytes), "day_index").select("path", "loss")
+    moved = draws.join(broadcast_if_small(returns.select("day_index", "code", "log_return"), max_broadcast_bytes), "day_index")
+    per_code = moved.groupBy("path", "code").agg(F.sum("log_return").alias("log_return"))
+    return per_code.join(held, "code").groupBy("path").agg(loss)
 
 
 def loss_quantiles(losses: DataFrame, levels=LEVELS, accuracy: int = 100000) -> DataFrame:

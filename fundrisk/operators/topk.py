@@ -1,12 +1,4 @@
-"""Top-k per group without sorting a whole group in one task.
-
-A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` moves every row of a group to
-one task; when a group is large (a trading day with many accounts) that task becomes the
-straggler. Here each group is first cut to its top ``k`` inside ``buckets`` hash slices of
-the group (in parallel), and only those candidates, at most ``buckets * k`` per group, are
-ranked again. The result is exact: every member of the true top ``k`` is in the top ``k`` of
-its own slice.
-"""
+"""Top-k per group."""
 
 from __future__ import annotations
 
@@ -16,26 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    slice_cols: Sequence[str],
-    buckets: int = 32,
-    rank_col: str = "rank",
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``1..k`` per group by ``order``; ties must be broken inside ``order``.
 
-    ``slice_cols`` spread a group over ``buckets`` slices for the first pass (for example
-    the account id when ranking accounts within a day).
+    Spark cuts every partition to its own top ``k`` of each group before the shuffle, so a
+    large group never reaches one task whole.
     """
-    sliced = df.withColumn("_slice", F.abs(F.xxhash64(*slice_cols)) % buckets)
-    local = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
-    candidates = sliced.withColumn("_local", F.row_number().over(local)).filter(F.col("_local") <= k)
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (
-        candidates.withColumn(rank_col, F.row_number().over(final))
-        .filter(F.col(rank_col) <= k)
-        .drop("_slice", "_local")
-    )
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= k)

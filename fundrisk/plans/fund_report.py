@@ -3,8 +3,7 @@
 ``FundReport`` wires the sources and operators together and memoises each intermediate
 DataFrame, so derived reports (audits, analytics, exports) share one definition of the
 report days, the selected feed rows, the valued positions and the account-day table.
-Nothing is computed until an action runs; the only eager work is counting the small lookup
-sides before they are broadcast.
+Nothing is computed until an action runs.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundrisk.config import DEFAULT_CONFIG, ReportConfig
+from fundrisk.functions import nan_to_null
 from fundrisk.operators import accounts, exposure, positions
 from fundrisk.operators import report as report_ops
 from fundrisk.operators.joins import broadcast_if_small
@@ -47,27 +48,27 @@ class FundReport:
     @cached_property
     def file_keys(self) -> DataFrame:
         """The report days' ``tdate`` keys, broadcast when the calendar is small."""
-        return broadcast_if_small(self.report_days.select("tdate"), self.cfg.max_broadcast_rows)
+        return broadcast_if_small(self.report_days.select("tdate"), self.cfg.max_broadcast_bytes)
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return broadcast_if_small(typed_contracts(self.tables.contracts), self.cfg.max_broadcast_rows)
+        return broadcast_if_small(typed_contracts(self.tables.contracts), self.cfg.max_broadcast_bytes)
 
     @cached_property
     def products(self) -> DataFrame:
-        return broadcast_if_small(typed_products(self.tables.products), self.cfg.max_broadcast_rows)
+        return broadcast_if_small(typed_products(self.tables.products), self.cfg.max_broadcast_bytes)
 
     @cached_property
     def bars(self) -> DataFrame:
         """``trade_day, code, close`` of the configured bar years."""
-        return broadcast_if_small(typed_bars(self.tables.bars, self.cfg.bar_years), self.cfg.max_broadcast_rows)
+        return broadcast_if_small(typed_bars(self.tables.bars, self.cfg.bar_years), self.cfg.max_broadcast_bytes)
 
     def prices(self, price: str) -> DataFrame:
         """``trade_day, code, <price>`` for another bar price column, such as ``settle``."""
         if price == "close":
             return self.bars
         return broadcast_if_small(
-            typed_bars(self.tables.bars, self.cfg.bar_years, price=price), self.cfg.max_broadcast_rows
+            typed_bars(self.tables.bars, self.cfg.bar_years, price=price), self.cfg.max_broadcast_bytes
         )
 
     # -- feed rows of the calendar's files ------------------------------------------
@@ -94,7 +95,11 @@ class FundReport:
     # -- balances and P&L ------------------------------------------------------------
     @cached_property
     def account_pnl(self) -> DataFrame:
-        return accounts.account_pnl(self.scan("daily_pnl"), self.cfg)
+        # Lines are summed by their day as written first, so that each day is parsed once per account.
+        raw = self.selected("daily_pnl")
+        amounts = {c: nan_to_null(F.col(c).cast("double")) for c in ("profit", "fee")}
+        sums = raw.withColumns(amounts).groupBy("trade_day", "pid").agg(*(F.sum(c).alias(c) for c in amounts))
+        return accounts.account_pnl(typed_pnl(sums.withColumn("code", F.lit(None).cast("string"))), self.cfg)
 
     @cached_property
     def fund_balances(self) -> DataFrame:

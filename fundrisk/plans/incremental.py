@@ -2,23 +2,23 @@
 
 The state lives in one folder of the shared file system:
 
-* ``deltas/step=<file day>``: what one export file day contributes, already reduced: the
-  fund's balance rows, P&L sums per account-day, and per-contract margin and value
-  partials (column ``kind`` tells them apart). A step's folder is overwritten when the step
-  is rerun, so replaying a step never doubles its rows.
+* ``deltas/step=<file day>/trade_day=<day>``: what one export file day contributes, already
+  reduced: the fund's balance rows, P&L sums per account-day, and per-contract margin and
+  value partials (column ``kind`` tells them apart). A step's folder is replaced when the step
+  is rerun, so neither doubled nor withdrawn rows remain; refreshing a day reads that day's
+  folders alone.
 * ``account_daily/trade_day=<day>``: the account-day table, one folder per day. A step
-  rewrites exactly the days its rows touch, recomputed from all deltas of those days: an
-  upsert of every account-day of the day, including days that late rows reach back to.
+  rewrites exactly the days that its rows touch, now or before it was rerun.
 * ``report/trade_day=<day>``: the fund report, one row per day. Each day's totals come from
-  that day's account-days; net asset value is a running sum, so it is recomputed over the
-  stored daily returns and rewritten from the first changed day on.
-* ``log``: the file days that finished. A restart skips them and resumes at the first
-  unfinished one; a step that was interrupted midway is simply redone.
+  that day's account-days; net asset value is a running sum, rewritten from the first changed
+  day on.
+* ``log``: the steps that finished, the days they touched, and a mark of the rows they read. A
+  restart skips steps whose rows are unchanged and redoes all others. Days that the deltas have
+  and a table lacks are restored.
 
-Steps run in ascending file-day order. Consecutive steps may share one Spark job (a
-micro-batch): each step's delta is still computed from its own file day's rows only and
-stored under its own key, so the state after a batch equals the state after running its
-steps one by one, and a batch of one is the strict one-file-day-at-a-time mode.
+Steps run in ascending file-day order. Each one reads only its own file day's rows and is
+stored on its own; several may run at a time, and the account-days and the report are brought
+up to date after each such group.
 
 Stored day tables carry a ``present`` flag: every rewritten day gets one marker row with
 ``present = false``, so a day whose rows all disappear is still overwritten (Parquet
@@ -29,11 +29,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from fundrisk.functions import z
 from fundrisk.operators import accounts, exposure
@@ -154,8 +157,9 @@ def write_day_partitions(rows: DataFrame, days: Iterable[dt.date], path: str) ->
         return
     markers = spark.createDataFrame([(d,) for d in days], "trade_day DATE").withColumn(PRESENT, F.lit(False))
     out = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
+    # Accounts of a busy day are spread over several tasks.
     (
-        out.repartition("trade_day")
+        out.repartition(*(c for c in K if c in out.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_day")
@@ -163,20 +167,21 @@ def write_day_partitions(rows: DataFrame, days: Iterable[dt.date], path: str) ->
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if there is no such folder; other errors are raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_day_table(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored day table without its marker rows; ``None`` if it was never written."""
-    if not table_exists(spark, path):
+    df = read_stored(spark, path)
+    if df is None:
         return None
-    df = spark.read.parquet(path)
     return df.filter(F.col(PRESENT)).drop(PRESENT).withColumn("trade_day", F.col("trade_day").cast("date"))
 
 
@@ -198,55 +203,70 @@ class DeltaStore:
         return os.path.join(self.path, name)
 
     # -- log ---------------------------------------------------------------------------
-    def finished_steps(self) -> set[int]:
-        log = self._p("log")
-        if not table_exists(self.spark, log):
-            return set()
-        return {int(r[STEP]) for r in self.spark.read.parquet(log).select(STEP).distinct().collect()}
-
-    def mark_finished(self, steps: list[int]) -> None:
-        """Append the finished steps to the log (a repeated entry is harmless)."""
-        rows = self.spark.createDataFrame([(s,) for s in steps], f"{STEP} BIGINT")
-        rows.coalesce(1).write.mode("append").parquet(self._p("log"))
+    def log(self) -> dict[int, tuple[int, list[dt.date]]]:
+        """The last entry of every finished step: the mark of its rows and the days it touched."""
+        rows = read_stored(self.spark, self._p("log"))
+        if rows is None:
+            return {}
+        last = rows.groupBy(STEP).agg(F.max_by(F.struct("mark", "days"), "at").alias("last"))
+        return {r[STEP]: (r["last"]["mark"], r["last"]["days"]) for r in last.collect()}
+
+    def mark_finished(self, steps: dict[int, tuple[int, list[dt.date]]]) -> None:
+        """Add the finished steps to the log."""
+        rows = [(s, mark, days, time.time()) for s, (mark, days) in steps.items()]
+        frame = self.spark.createDataFrame(rows, f"{STEP} BIGINT, mark BIGINT, days ARRAY<DATE>, at DOUBLE")
+        frame.coalesce(1).write.mode("append").parquet(self._p("log"))
 
     # -- deltas ------------------------------------------------------------------------
-    def step_deltas(self, positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> DataFrame:
-        """Each file day's contribution, reduced per key; a row's step is its ``file_tdate``,
-        so rows of different steps never mix."""
-        return reduce_deltas(feed_deltas(self.plan, positions, balances, pnl))
-
-    def apply(self, steps: list[int], positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> list[dt.date]:
-        """Record the deltas of ``steps`` (their folders are replaced) and upsert the
-        account-days they touch; returns the touched trade days."""
-        return self.apply_deltas(steps, self.step_deltas(positions, balances, pnl))
-
-    def apply_deltas(self, steps: list[int], deltas: DataFrame) -> list[dt.date]:
-        """Store reduced ``deltas`` under their steps and upsert the touched account-days.
-
-        Rows are spread over tasks by account (a large step is not one task) and sorted by
-        day within each file, so the refresh's filter on ``trade_day`` skips the row groups
-        of other days through Parquet statistics.
-        """
-        (
-            deltas.repartition(STEP, "pid")
-            .sortWithinPartitions(STEP, "trade_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(STEP)
-            .parquet(self._p("deltas"))
-        )
-        if not table_exists(self.spark, self._p("deltas")):
-            return []
-        written = self.spark.read.parquet(self._p("deltas")).filter(F.col(STEP).isin(steps))
-        days = _days(written)
-        self.refresh_days(days)
+    def write_step(self, step: int, positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> None:
+        """Replace what ``step`` contributes by the given rows of the three feeds."""
+        self.write_deltas(step, reduce_deltas(feed_deltas(self.plan, positions, balances, pnl)))
+
+    def write_deltas(self, step: int, deltas: DataFrame) -> None:
+        """Replace the reduced deltas of ``step``, split by day and account."""
+        rows = deltas.drop(STEP).repartition(*K)
+        rows.write.mode("overwrite").partitionBy("trade_day").parquet(os.path.join(self._p("deltas"), f"{STEP}={step}"))
+
+    def deltas(self) -> DataFrame | None:
+        """All stored deltas, with their step and day as partitions."""
+        return read_stored(self.spark, self._p("deltas"), DELTA_SCHEMA)
+
+    def step_days(self, steps: list[int]) -> dict[int, list[dt.date]]:
+        """The days that the stored deltas of each step hold."""
+        found = self.deltas().filter(F.col(STEP).isin(steps) & F.col("trade_day").isNotNull()).select(STEP, "trade_day").distinct()
+        days: dict[int, list[dt.date]] = {s: [] for s in steps}
+        for r in found.collect():
+            days[r[STEP]].append(r["trade_day"])
         return days
 
+    def finish(self, marks: dict[int, int]) -> None:
+        """Bring both tables up to date with the written ``marks`` steps, and log these."""
+        before, now = self.log(), self.step_days(list(marks))
+        changed = {d for s in marks for d in (*now[s], *before.get(s, (0, []))[1])}
+        self.refresh_days(sorted(changed))
+        self.restate_report(sorted(changed))
+        self.mark_finished({s: (mark, now[s]) for s, mark in marks.items()})
+
+    def restore_missing_days(self) -> None:
+        """Rebuild the days that the deltas have and the account-day table or the report lacks."""
+        deltas = self.deltas()
+        if deltas is None:
+            return
+
+        def stored(name: str) -> set[dt.date]:
+            table = read_stored(self.spark, self._p(name))
+            return set() if table is None else set(_days(table.select(F.col("trade_day").cast("date").alias("trade_day"))))
+
+        known = set(_days(deltas))
+        accounts_lack = known - stored("account_daily")
+        self.refresh_days(sorted(accounts_lack))
+        self.restate_report(sorted(accounts_lack | (known - stored("report"))))
+
     def refresh_days(self, days: list[dt.date]) -> None:
         """Recompute and store every account-day of ``days`` from all recorded deltas."""
         if not days:
             return
-        deltas = self.spark.read.parquet(self._p("deltas")).filter(F.col("trade_day").isin(days))
+        deltas = self.deltas().filter(F.col("trade_day").isin(days))
         bal = deltas.filter(F.col("kind") == "balances").select(*K, "balance", "margin")
         pnl = (
             deltas.filter(F.col("kind") == "pnl")
@@ -296,27 +316,41 @@ class DeltaStore:
         return read_day_table(self.spark, self._p("report"))
 
 
-def run_by_file_day(
-    store: DeltaStore, file_days: list[int], stop_after: int | None = None, file_days_per_batch: int = 1
-) -> int:
-    """Process the unfinished file days in ascending order; returns the steps done.
+def row_marks(rows: DataFrame, by: str) -> dict[int, int]:
+    """A checksum of all rows for each value of ``by``; the order of rows doesn't matter."""
+    mark = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")) % F.lit(2**61 - 1).cast("decimal(38,0)")
+    sums = rows.groupBy(F.col(by).cast("long").alias("key")).agg(mark.cast("long").alias("mark"), F.count("*").alias("n"))
+    return {r["key"]: r["mark"] ^ r["n"] for r in sums.collect()}
+
+
+def run_by_file_day(store: DeltaStore, file_days: list[int], stop_after: int | None = None, at_once: int = 8) -> int:
+    """Process the file days whose rows are new or changed, in ascending order; returns their number.
 
     Each step reads only its file day's rows of the three feeds (a pushed-down filter on
-    ``file_tdate``). ``file_days_per_batch`` consecutive steps share one Spark job. After
-    each batch the account-days it touched are upserted, the report is restated from the
-    earliest changed day, and the batch's steps are logged. ``stop_after`` ends the run
-    after that many steps (a controlled stop; rerunning resumes at the next step).
+    ``file_tdate``). Up to ``at_once`` steps run side by side. A file day that is no longer
+    asked for is emptied. ``stop_after`` ends the run after that many steps (a controlled
+    stop; rerunning resumes at the next step).
     """
     tables = store.plan.tables
-    done = store.finished_steps()
-    pending = [d for d in sorted(set(file_days)) if d not in done]
+    feeds = [tables.feed(f) for f in ("positions", "balances", "daily_pnl")]
+    marks = [row_marks(feed, "file_tdate") for feed in feeds]
+    wanted = {day: hash(tuple(m.get(day, 0) for m in marks)) for day in set(file_days)}
+    done = store.log()
+    wanted |= {day: 0 for day in done if day not in wanted}
+    pending = sorted(day for day, mark in wanted.items() if day not in done or done[day][0] != mark)
     if stop_after is not None:
         pending = pending[: max(stop_after, 0)]
-    size = max(file_days_per_batch, 1)
-    for i in range(0, len(pending), size):
-        batch = pending[i : i + size]
-        rows = [tables.feed(f).filter(F.col("file_tdate").isin(batch)) for f in ("positions", "balances", "daily_pnl")]
-        days = store.apply(batch, *rows)
-        store.restate_report(days)
-        store.mark_finished(batch)
+
+    def write(day: int) -> None:
+        own = F.col("file_tdate") == day if wanted[day] else F.lit(False)
+        store.write_step(day, *(feed.filter(own) for feed in feeds))
+
+    # Account-days and report are restated once for several rounds of steps.
+    size = 4 * max(at_once, 1)
+    for start in range(0, len(pending), size):
+        group = pending[start : start + size]
+        with ThreadPoolExecutor(max(at_once, 1)) as pool:
+            list(pool.map(write, group))
+        store.finish({day: wanted[day] for day in group})
+    store.restore_missing_days()
     return len(pending)

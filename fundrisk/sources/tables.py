@@ -9,7 +9,7 @@ select columns by name, bring every day to a ``DATE`` and turn NaN amounts into
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,36 +21,33 @@ TABLE_NAMES = ("trade_calendar", "contracts", "products", "daily_bars", "positio
 FEEDS = ("positions", "balances", "daily_pnl")
 
 
-@dataclass(frozen=True)
 class FundTables:
-    """The seven raw inputs as DataFrames, straight from storage."""
+    """The seven raw inputs as DataFrames, straight from storage and opened on first use.
 
-    calendar: DataFrame
-    contracts: DataFrame
-    products: DataFrame
-    bars: DataFrame
-    positions: DataFrame
-    balances: DataFrame
-    pnl: DataFrame
+    Each is given as a DataFrame or as a function that opens it.
+    """
+
+    _NAMES = {"calendar": "trade_calendar", "bars": "daily_bars", "pnl": "daily_pnl"}
+
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]):
+        self._frames = frames
 
-    def feed(self, name: str) -> DataFrame:
-        return {"positions": self.positions, "balances": self.balances, "daily_pnl": self.pnl}[name]
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._frames:
+            raise AttributeError(name)
+        frame = self._frames[name]
+        if callable(frame) and not isinstance(frame, DataFrame):
+            frame = self._frames[name] = frame()
+        return frame
 
     def by_name(self, name: str) -> DataFrame:
-        return {
-            "trade_calendar": self.calendar,
-            "contracts": self.contracts,
-            "products": self.products,
-            "daily_bars": self.bars,
-            "positions": self.positions,
-            "balances": self.balances,
-            "daily_pnl": self.pnl,
-        }[name]
+        """A table by the name it is stored under."""
+        return getattr(self, {v: k for k, v in self._NAMES.items()}.get(name, name))
+
+    feed = by_name
 
     def replace(self, **frames: DataFrame) -> "FundTables":
-        values = {k: getattr(self, k) for k in self.__dataclass_fields__}
-        values.update(frames)
-        return FundTables(**values)
+        return FundTables(**(self._frames | frames))
 
 
 def table_path(root: str, name: str) -> str:
@@ -58,18 +55,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def load_tables(spark: SparkSession, root: str) -> FundTables:
-    """Read the seven inputs from ``{root}/{name}.parquet`` (a file or a folder)."""
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(root, name))
+    """The seven inputs in ``{root}/{name}.parquet`` (a file or a folder each)."""
+
+    def opened(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.read.parquet(table_path(root, name))
 
     return FundTables(
-        calendar=read("trade_calendar"),
-        contracts=read("contracts"),
-        products=read("products"),
-        bars=read("daily_bars"),
-        positions=read("positions"),
-        balances=read("balances"),
-        pnl=read("daily_pnl"),
+        calendar=opened("trade_calendar"),
+        contracts=opened("contracts"),
+        products=opened("products"),
+        bars=opened("daily_bars"),
+        positions=opened("positions"),
+        balances=opened("balances"),
+        pnl=opened("daily_pnl"),
     )
 
 

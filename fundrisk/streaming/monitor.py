@@ -15,24 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrisk.config import DEFAULT_CONFIG, ReportConfig
-from fundrisk.operators import audits
+from fundrisk.operators.audits import tagged_rows
 from fundrisk.operators.joins import broadcast_if_small
 from fundrisk.plans.fund_report import FundReport
-from fundrisk.plans.incremental import table_exists
+from fundrisk.plans.incremental import read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
-from fundrisk.sources.tables import FEEDS, load_tables, typed_balances, typed_contracts, typed_pnl, typed_positions
+from fundrisk.sources.tables import FEEDS, load_tables, typed_contracts
 from fundrisk.streaming.sources import feed_stream, with_trigger
 
-TYPED = {"positions": typed_positions, "balances": typed_balances, "daily_pnl": typed_pnl}
-TYPED_NAMES = ("trade_day", "pid", "code", "dir", "prev_pos", "cur_pos", "balance", "occupied", "profit", "fee")
 
 
 def tagged_stream(plan: FundReport, feed: str, raw: DataFrame, known_codes: DataFrame) -> DataFrame:
-    """The feed's selected rows, typed leniently, with their quarantine ``reason``."""
-    selected = select_file_days(raw, plan.file_keys)
-    extra = tuple(c for c in selected.columns if c not in TYPED_NAMES)
-    return audits.quarantine_reason(feed, TYPED[feed](selected, extra, False), known_codes)
+    """The feed's selected rows as they came, with their quarantine ``reason``."""
+    return tagged_rows(feed, select_file_days(raw, plan.file_keys), known_codes)
 
 
 def streaming_feed_monitor(
@@ -48,7 +44,7 @@ def streaming_feed_monitor(
     file day and reason."""
     plan = FundReport(load_tables(spark, root), cfg)
     out_dir = out_dir or job_dir(spark, "streaming_feed_monitor")
-    codes = broadcast_if_small(typed_contracts(plan.tables.contracts).select("code").distinct(), cfg.max_broadcast_rows)
+    codes = broadcast_if_small(typed_contracts(plan.tables.contracts).select("code").distinct(), cfg.max_broadcast_bytes)
     queries = []
     for feed in FEEDS:
         raw = feed_stream(spark, landing[feed], max_files_per_trigger=max_files_per_trigger)
@@ -79,8 +75,7 @@ def streaming_feed_monitor(
 
 def monitor_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored per-batch counts summed per feed, file day and reason."""
-    path = os.path.join(out_dir, "counts")
-    if not table_exists(spark, path):
+    counts = read_stored(spark, os.path.join(out_dir, "counts"))
+    if counts is None:
         return spark.createDataFrame([], "feed STRING, file_tdate INT, reason STRING, rows BIGINT")
-    counts = spark.read.parquet(path)
     return counts.groupBy(F.col("feed").cast("string").alias("feed"), "file_tdate", "reason").agg(F.sum("rows").cast("long").alias("rows"))

@@ -5,53 +5,41 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
+
 from fundrisk.operators import simulation
 
 D = [dt.date(2018, 1, d) for d in (2, 3, 4, 5, 8, 9)]
-# Small made-up closes: code c2 has no bar on the 4th and a zero close on the 8th.
+# Small made-up closes: cu2 has no bar on the 4th and a zero close on the 8th, cu3 is listed on the 8th.
 BARS = [
-    *[(D[i], "c1", p) for i, p in enumerate([100.0, 101.0, 99.0, 102.0, 103.0, 100.0])],
-    *[(D[i], "c2", p) for i, p in [(0, 50.0), (1, 49.0), (3, 51.0), (4, 0.0), (5, 52.0)]],
-    *[(D[i], "c3", p) for i, p in enumerate([10.0, 10.5, 10.2, 9.9, 10.1, 10.4])],
+    *[(D[i], "rb1", p, 5) for i, p in enumerate([100.0, 101.0, 99.0, 102.0, 103.0, 100.0])],
+    *[(D[i], "cu2", p, 9) for i, p in [(0, 50.0), (1, 49.0), (3, 51.0), (4, 0.0), (5, 52.0)]],
+    *[(D[i], "cu3", p, 1) for i, p in [(4, 70.0), (5, 77.0)]],
 ]
-EXPOSURE = [("c1", 1000.0), ("c2", -500.0), ("c3", 0.0)]
-
-
-def _brute(bars, exposure, draws, paths):
-    by_code = {}
-    for day, code, close in bars:
-        by_code.setdefault(code, []).append((day, close))
-    rets = {}
-    for code, rows in by_code.items():
-        rows.sort()
-        for (d0, p0), (d1, p1) in zip(rows, rows[1:]):
-            if p0 > 0 and p1 > 0:
-                rets[(d1, code)] = math.log(p1 / p0)
-    days = sorted({d for d, _ in rets})
-    losses = {p: 0.0 for p in range(paths)}
-    moves = {}
-    for path, _step, idx in draws:
-        for code, _ in exposure:
-            moves[(path, code)] = moves.get((path, code), 0.0) + rets.get((days[idx], code), 0.0)
-    for (path, code), m in moves.items():
-        value = dict(exposure)[code]
-        losses[path] -= value * math.expm1(m)
-    return losses, len(days)
-
-
-def test_path_losses_match_brute_force(spark):
-    bars = spark.createDataFrame(BARS, "trade_day DATE, code STRING, close DOUBLE")
-    exposure = spark.createDataFrame(EXPOSURE, "code STRING, net_value DOUBLE")
-    returns = simulation.bar_returns(bars)
-    paths, horizon, seed = 200, 3, 11
-    ndays = returns.select("day_index").distinct().count()
-    draws = [tuple(r) for r in simulation.drawn_days(spark, paths, horizon, ndays, seed).collect()]
-    expected, nd = _brute(BARS, EXPOSURE, draws, paths)
-    assert nd == ndays
-    got = {r["path"]: r["loss"] for r in simulation.path_losses(exposure, returns, paths, horizon, seed, 1000).collect()}
-    assert set(got) == set(expected)
-    for p, loss in expected.items():
-        assert math.isclose(got[p], loss, rel_tol=1e-9, abs_tol=1e-9), p
+EXPOSURE = {"rb1": 1000.0, "cu2": -500.0, "cu3": 300.0}
+
+
+def _move(code, day):
+    """A contract's own move on a day, else that of cu2 for its family, else none."""
+    closes = {d: p for d, c, p, _ in BARS if c == code and p > 0}
+    earlier = [d for d in closes if d < day]
+    if day in closes and earlier:
+        return closes[day] / closes[max(earlier)]
+    return _move("cu2", day) if code == "cu3" else 1.0
+
+
+@pytest.mark.parametrize("horizon", [1, 3])
+def test_path_losses_match_brute_force(spark, horizon):
+    bars = spark.createDataFrame(BARS, "trade_day DATE, code STRING, close DOUBLE, open_interest BIGINT")
+    exposure = spark.createDataFrame(list(EXPOSURE.items()), "code STRING, net_value DOUBLE")
+    returns = simulation.held_returns(exposure, bars, D[-1])
+    draws = [tuple(r) for r in simulation.drawn_days(spark, 200, horizon, 5, 11).collect()]
+    moves = {p: dict.fromkeys(EXPOSURE, 1.0) for p in range(200)}
+    for path, _step, index in draws:
+        for code in EXPOSURE:
+            moves[path][code] *= _move(code, D[1 + index])
+    got = {r["path"]: r["loss"] for r in simulation.path_losses(exposure, returns, 200, horizon, 11, 1 << 20).collect()}
+    assert got == pytest.approx({p: -sum(v * (m[c] - 1) for c, v in EXPOSURE.items()) for p, m in moves.items()})
 
 
 def test_draws_are_reproducible_and_in_range(spark):
