@@ -253,10 +253,16 @@ def off_calendar_rows(file_counts: DataFrame, report_tdates: DataFrame, session_
 
 
 def duplicate_rows_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows and repeated rows per raw table (null equals null, NaN NaN)."""
+    """Rows, distinct rows and repeated rows per raw table (null equals null, NaN NaN).
+
+    Rows are counted by a SHA-256 digest of all their columns, so long texts are not shuffled.
+    """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # adding 0.0 makes both zeros one
+        cells = [(F.col(c) + 0.0 if kind == "double" else F.col(c)).alias(c) for c, kind in df.dtypes]
+        digest = F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256)
+        groups = df.groupBy(digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             groups.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
                 F.lit(name).alias("table"),
