@@ -12,16 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundrisk.llm.words import WordTable, plain_words, text_slices
+from fundrisk.llm.words import plain_words, text_slices
 
-FEATURES = 1 << 20
 #: A term in more than one document of so many says little; an item keeps such terms only if it has few others.
 COMMON = 20
 FEW_TERMS = 5
@@ -50,46 +49,46 @@ class Limits:
     answer_words: int = 5
 
 
-def _features(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w) & (FEATURES - 1) for w in words), np.int64, len(words))
+def _places(terms: dict[bytes, int], words: list[bytes]) -> np.ndarray:
+    """The number of each word in ``terms``, -1 for all other words."""
+    return np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
 
 
-def _document_frequencies(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]:
-    """Documents that hold each wanted feature, and documents with text, over the whole corpus."""
+def _document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, int]:
+    """Documents that hold each term, and documents with text, over the whole corpus."""
+    known = frozenset(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, found, n = WordTable(_features), np.zeros(FEATURES + 1, np.int64), 0
+        found = np.zeros(len(terms) + 1, np.int64)
         for _, texts in text_slices(batches):
-            values, sizes = table.look_up([list(set(plain_words(t))) for t in texts])
-            found[:FEATURES] += np.bincount(values, minlength=FEATURES)
-            n += int((sizes > 0).sum())
-        found[FEATURES] = n
-        at = np.append(wanted, FEATURES)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["feature", "n"])
+            held = [_places(terms, list(known.intersection(plain_words(t)))) for t in texts]
+            found[:-1] += np.bincount(np.concatenate(held), minlength=len(terms))
+            found[-1] += sum(map(bool, texts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["term", "n"])
 
-    sums = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    counts = {r.feature: r.n for r in sums.collect()}
-    return np.array([counts.get(int(f), 0) for f in wanted], float), counts.get(FEATURES, 0)
+    counts = np.zeros(len(terms) + 1)
+    for r in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        counts[r.term] = r.n
+    return counts[:-1], int(counts[-1])
 
 
-def latent_terms(passages: DataFrame, weights: np.ndarray, column: np.ndarray, rank: int, seed: int = 7) -> np.ndarray:
+def latent_terms(passages: DataFrame, weights: np.ndarray, terms: dict[bytes, int], rank: int, seed: int = 7) -> np.ndarray:
     """Right singular vectors of the TF-IDF matrix of ``passages(text)``: a row for each weighted term.
 
     Two passes: a random sketch finds the range, then the matrix is projected onto it. Both
     passes are summed over partitions by Spark; the driver gets ``rank`` numbers a term.
     """
-    terms = len(weights)
-    rank = min(rank, terms)
-    sketch = np.random.default_rng(seed).standard_normal((terms, rank))
+    rank = min(rank, len(weights))
+    sketch = np.random.default_rng(seed).standard_normal((len(weights), rank))
 
     def summed(basis: np.ndarray, onto_terms: bool) -> np.ndarray:
-        size = terms if onto_terms else rank
+        size = len(weights) if onto_terms else rank
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((size, rank))
             for _, texts in text_slices(batches):
                 for text in texts:
-                    at = column[_features(plain_words(text))]
+                    at = _places(terms, plain_words(text))
                     at, n = np.unique(at[at >= 0], return_counts=True)
                     row = n * weights[at]
                     image = row @ basis[at]
@@ -136,22 +135,18 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
             items.append((r.item, passage, b" " + b" ".join(answer or passage[-limits.answer_words :]) + b" "))
     if not items:
         return None
-    own = [_features(words) for _, words, _ in items]
-    wanted = np.unique(np.concatenate(own))
-    found, total = _document_frequencies(docs, wanted)
-    rare = found * COMMON <= total
-    position = np.full(FEATURES, -1, np.int64)
-    position[wanted] = np.arange(len(wanted))
-    used = rare.copy()
-    for features in own:
-        at = np.unique(position[features])
+    every = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words for _, words, _ in items)))}
+    found, total = _document_frequencies(docs, every)
+    used = found * COMMON <= total
+    rare = used.copy()
+    for _, words, _ in items:
+        at = np.unique(_places(every, words))
         if rare[at].sum() < FEW_TERMS:
             used[at] = True
-    column = np.full(FEATURES, -1, np.int64)
-    column[wanted[used]] = np.arange(int(used.sum()))
+    terms = {w: k for k, w in enumerate(w for w, place in every.items() if used[place])}
     weights = np.log((total + 2) / (found[used] + 1))
-    vectors = (latent_terms(passages, weights, column, rank) * weights[:, None]).astype(np.float32)
-    targets = np.stack([vectors[c[c >= 0]].sum(axis=0) for c in (column[f] for f in own)])
+    vectors = (latent_terms(passages, weights, terms, rank) * weights[:, None]).astype(np.float32)
+    targets = np.stack([vectors[at[at >= 0]].sum(axis=0) for at in (_places(terms, words) for _, words, _ in items)])
     lengths = np.linalg.norm(targets, axis=1)
     stride, item_type = limits.stride, passages.schema["item"].dataType.simpleString()
 
@@ -162,9 +157,11 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
         owner = np.repeat(np.arange(len(sizes)), sizes)
         block = first[owner] + (np.arange(len(at)) - (np.cumsum(sizes) - sizes)[owner]) // stride
         held = at >= 0
-        keys, starts = np.unique(block[held], return_index=True)
-        if not len(keys):
-            return keys, keys, np.empty((0, vectors.shape[1]), np.float32)
+        block = block[held]
+        if not len(block):
+            return block, block, np.empty((0, vectors.shape[1]), np.float32)
+        starts = np.append(0, np.nonzero(np.diff(block))[0] + 1)
+        keys = block[starts]
         sums = np.add.reduceat(vectors[at[held]], starts, axis=0)
         joined = sums.copy()
         follows = np.nonzero(np.diff(keys) == 1)[0]
@@ -173,10 +170,9 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
         return doc, keys - first[doc], joined
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(lambda words: column[_features(words)])
         for rows, texts in text_slices(batches):
             words = [plain_words(t) for t in texts]
-            doc, block, sums = windows(*table.look_up(words))
+            doc, block, sums = windows(np.concatenate([_places(terms, w) for w in words]), np.array([len(w) for w in words]))
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for start in range(0, len(doc), 8192):
                 part = sums[start : start + 8192]
