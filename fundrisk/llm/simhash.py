@@ -26,6 +26,8 @@ from fundrisk.llm.words import text_slices
 BITS = 64
 SEED = 42
 ALL = np.uint64(2**64 - 1)
+#: Hashes whose bits are unpacked at a time, which bounds memory for very long texts.
+AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -36,7 +38,10 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     grams = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) > shingle else [b" ".join(words)]
     n = max(1, len(words) - shingle + 1)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, grams, repeat(SEED)), np.uint64, n)
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    ones = np.zeros(BITS, np.int64)
+    for start in range(0, n, AT_ONCE):
+        part = hashes[start : start + AT_ONCE].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.uint64)[0])
 
 

@@ -124,3 +124,9 @@ def test_components_of_long_chains(spark):
 def test_empty_tables(spark):
     assert exact_dedup.duplicate_groups(no_documents(spark)).count() == 0
     assert simhash.near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    texts = [prose(k, 50 + k) for k in range(20)]
+    monkeypatch.setattr(simhash, "AT_ONCE", 7)
+    assert [simhash.fingerprint(t.encode()) for t in texts] == [plain_fingerprint(t) for t in texts]
