@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from fundrisk.llm import decontamination, exact_dedup, language_id, mixing, simhash
 from fundrisk.llm.queries import SOURCE_WEIGHTS
+from fundrisk.llm.storage import broadcast_up_to, settle
 from fundrisk.session import job_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the documents whose id is in the only column of ``dropped``; rows without an id stay."""
-    ids = dropped.select(F.col(dropped.columns[0]).alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+    ids = settle(dropped.select(F.col(dropped.columns[0]).alias("_dropped")).distinct())
+    return docs.join(broadcast_up_to(ids, 1_000_000), docs["doc_id"] == ids["_dropped"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    return _without(docs, exact_dedup.duplicate_groups(docs).filter("not kept").select("doc_id"))
+    """Keep one document of each group of equal texts, that with the smallest id.
+
+    Null and empty texts are equal. Where rows repeat both id and text, one of them stays. A row
+    without an id stays only if no equal text has one.
+    """
+    groups = exact_dedup.duplicate_groups(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    groups = settle(groups.agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_n")).filter("not _kept or _n > 1"))
+    groups = broadcast_up_to(groups, 1_000_000)
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    repeated = docs.join(groups.filter("_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(groups, same, "left_anti").unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def mixing_rules(sized: DataFrame, weights: tuple[float, ...], most_passes: floa
     counts = settle(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
     sources = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sources, weights, most_passes).withColumnRenamed("source", "of")
-    planned = counts.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    planned = counts.join(broadcast_up_to(settle(targets), 1_000_000), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     schema = f"source {sized.schema['source'].dataType.simpleString()}, size long, source_size long, target double, passes long, extra long"
     fitted = settle(planned.groupBy("source").applyInPandas(_fit_source, schema))
 
@@ -127,6 +127,19 @@ def mixing_rules(sized: DataFrame, weights: tuple[float, ...], most_passes: floa
     return fitted.join(last, same, "left").select("source", "size", "source_size", "target", "passes", "last_draw")
 
 
+def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, *more: Column) -> DataFrame:
+    """``id, source, size`` of every row, and ``more`` columns."""
+    return docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), *more)
+
+
+def _with_copies(sized: DataFrame, rules: DataFrame, seed: int) -> DataFrame:
+    """Add to each row what the rule of its source and length says, and its number of ``copies``."""
+    rules = broadcast_up_to(rules.withColumnsRenamed({"source": "of", "size": "long"}), 1_000_000)
+    once_more = F.coalesce((_draw(F.col("id"), seed) <= F.col("last_draw")).cast("long"), F.lit(0))
+    ruled = sized.join(rules, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")))
+    return ruled.withColumn("copies", F.col("passes") + once_more)
+
+
 def mix_plan(
     docs: DataFrame,
     weights: tuple[float, ...] = (1.0,),
@@ -141,22 +154,29 @@ def mix_plan(
     ``size`` is the number of words of the whole text (null: 0), ``target`` the words the mix
     should take from the document's source, ``copies`` how often the document is taken, and
     ``taken`` the words that gives. Null is a source of its own. Draws depend on the id and
-    ``seed`` alone, so reruns agree; rows that share an id share its copies. Documents without
-    words are taken with each whole pass. An empty table gives an empty result.
+    ``seed`` alone, so reruns agree; rows that share id, source and length share their copies.
+    Documents without words are taken with each whole pass. An empty table gives an empty result.
     """
-    sized = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-    sized = settle(sized)
+    sized = settle(_sized(docs, id_column, text_column, source_column))
     rules = settle(mixing_rules(sized, weights, most_passes, seed))
-    rules = broadcast_up_to(rules.withColumnsRenamed({"source": "of", "size": "long"}), 1_000_000)
-    once_more = F.coalesce((_draw(F.col("id"), seed) <= F.col("last_draw")).cast("long"), F.lit(0))
-    planned = sized.join(rules, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")))
-    planned = planned.withColumn("copies", F.col("passes") + once_more)
+    planned = _with_copies(sized, rules, seed)
     return planned.select(F.col("id").alias(id_column), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0,), most_passes: int = 3, seed: int = 42) -> DataFrame:
-    """The mixed documents themselves: each row of ``docs`` as often as the plan takes it."""
-    plan = mix_plan(docs, weights, most_passes, seed).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    picked = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    return picked.select(row, F.explode(F.sequence(F.lit(1), plan["copies"].cast("int")))).select("row.*")
+def mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (1.0,),
+    most_passes: int = 3,
+    seed: int = 42,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The mixed documents themselves: each row of ``docs`` as often as ``mix_plan`` takes it.
+
+    Each row finds its rule by its own source and length, so texts stay where they are.
+    """
+    rules = settle(mixing_rules(settle(_sized(docs, id_column, text_column, source_column)), weights, most_passes, seed))
+    rows = _sized(docs, id_column, text_column, source_column, F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    taken = _with_copies(rows, rules, seed).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
