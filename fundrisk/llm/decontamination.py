@@ -24,6 +24,10 @@ from fundrisk.llm.words import plain_words, text_slices
 #: A term in more than one document of so many says little; an item keeps such terms only if it has few others.
 COMMON = 20
 FEW_TERMS = 5
+#: Text searched at a time, blocks whose word vectors are gathered at a time, and cosines computed at a time.
+SEARCHED_BYTES = 1 << 20
+BLOCKS_AT_ONCE = 512
+COSINES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -150,6 +154,15 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
     lengths = np.linalg.norm(targets, axis=1)
     stride, item_type = limits.stride, passages.schema["item"].dataType.simpleString()
 
+    def block_sums(at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sum of the vectors of the terms ``at`` from each start to the next."""
+        sums = np.empty((len(starts), vectors.shape[1]), np.float32)
+        ends = np.append(starts[1:], len(at))
+        for k in range(0, len(starts), BLOCKS_AT_ONCE):
+            own = starts[k : k + BLOCKS_AT_ONCE]
+            sums[k : k + len(own)] = np.add.reduceat(vectors[at[own[0] : ends[k + len(own) - 1]]], own - own[0], axis=0)
+        return sums
+
     def windows(at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, block and latent vector of each window that holds a weighted term."""
         blocks = -(-sizes // stride) + 1
@@ -162,37 +175,46 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
             return block, block, np.empty((0, vectors.shape[1]), np.float32)
         starts = np.append(0, np.nonzero(np.diff(block))[0] + 1)
         keys = block[starts]
-        sums = np.add.reduceat(vectors[at[held]], starts, axis=0)
+        sums = block_sums(at[held], starts)
         joined = sums.copy()
         follows = np.nonzero(np.diff(keys) == 1)[0]
         joined[follows] += sums[follows + 1]
         doc = np.searchsorted(first, keys, "right") - 1
         return doc, keys - first[doc], joined
 
+    def matches(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
+        words = [plain_words(t) for t in texts]
+        doc, block, sums = windows(np.concatenate([_places(terms, w) for w in words]), np.array([len(w) for w in words]))
+        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+        at_once = max(1, COSINES_AT_ONCE // len(items))
+        for start in range(0, len(doc), at_once):
+            part = sums[start : start + at_once]
+            dots = part @ targets.T
+            near = (dots >= limits.coverage * lengths**2) & (dots >= limits.cosine * lengths * np.linalg.norm(part, axis=1)[:, None])
+            for w, i in zip(*np.nonzero(near), strict=True):
+                d, at = int(doc[start + w]), int(block[start + w]) * stride
+                _, item, answer = items[i]
+                around = words[d][max(0, at - len(item)) : at + 2 * stride + len(item)]
+                part_copied = common_words(item, around) / len(item)
+                answered = answer in b" " + b" ".join(around) + b" "
+                if part_copied >= (limits.paraphrased if answered else limits.copied):
+                    cosine = float(dots[w, i] / (lengths[i] * np.linalg.norm(part[w])))
+                    best[d, int(i)] = max(best.get((d, int(i)), (0.0, 0.0, False)), (part_copied, cosine, answered))
+        columns = [[v[k] for v in best.values()] for k in range(3)]
+        return pa.RecordBatch.from_arrays(
+            [
+                ids.take(pa.array([d for d, _ in best], pa.int64())),
+                pa.array([items[i][0] for _, i in best], rows_type),
+                pa.array(columns[0], pa.float64()),
+                pa.array(columns[1], pa.float64()),
+                pa.array(columns[2], pa.bool_()),
+            ],
+            ["id", "item", "copied", "cosine", "answered"],
+        )
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            words = [plain_words(t) for t in texts]
-            doc, block, sums = windows(np.concatenate([_places(terms, w) for w in words]), np.array([len(w) for w in words]))
-            best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-            for start in range(0, len(doc), 8192):
-                part = sums[start : start + 8192]
-                dots = part @ targets.T
-                near = (dots >= limits.coverage * lengths**2) & (dots >= limits.cosine * lengths * np.linalg.norm(part, axis=1)[:, None])
-                for w, i in zip(*np.nonzero(near), strict=True):
-                    d, at = int(doc[start + w]), int(block[start + w]) * stride
-                    _, item, answer = items[i]
-                    around = words[d][max(0, at - len(item)) : at + 2 * stride + len(item)]
-                    part_copied = common_words(item, around) / len(item)
-                    answered = answer in b" " + b" ".join(around) + b" "
-                    if part_copied >= (limits.paraphrased if answered else limits.copied):
-                        cosine = float(dots[w, i] / (lengths[i] * np.linalg.norm(part[w])))
-                        best[d, int(i)] = max(best.get((d, int(i)), (0.0, 0.0, False)), (part_copied, cosine, answered))
-            ids = rows.column("id").take(pa.array([d for d, _ in best], pa.int64()))
-            columns = [[v[k] for v in best.values()] for k in range(3)]
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([items[i][0] for _, i in best], rows_type), pa.array(columns[0], pa.float64()), pa.array(columns[1], pa.float64()), pa.array(columns[2], pa.bool_())],
-                ["id", "item", "copied", "cosine", "answered"],
-            )
+        for rows, texts in text_slices(batches, most=SEARCHED_BYTES):
+            yield matches(rows.column("id"), texts)
 
     rows_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[item_type]
     return docs.mapInArrow(search, f"id {docs.schema['id'].dataType.simpleString()}, item {item_type}, copied double, cosine double, answered boolean")

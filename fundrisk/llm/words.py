@@ -28,15 +28,15 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.lower().translate(_SPACED).split()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Runs of rows with about ``SLICE_BYTES`` of text each, and their texts in UTF-8 (null: empty)."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Runs of rows with up to ``most`` bytes of text each (a longer text alone), and their texts in UTF-8 (null: empty)."""
     for batch in batches:
         texts = batch.column(column).cast(pa.large_binary())
         ends = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts]) if batch.num_rows else []
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
             yield batch.slice(start, stop - start), [t or b"" for t in texts[start:stop].to_pylist()]
             start = stop
 
