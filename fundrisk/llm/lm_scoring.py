@@ -1,9 +1,10 @@
 """Score documents by the cross-entropy difference of two n-gram models.
 
-A target model is learnt from a sample of good documents, a background model from the whole
-corpus. Both are bigram models over the same vocabulary and the same bigrams with the same
-smoothing, so that a document's difference in loss per token shows how much more it is like
-the target than like the corpus at large.
+A target model is learnt from all good documents, a background model from the whole corpus.
+Both are bigram models over the same vocabulary and the same bigrams with the same smoothing,
+so that a document's difference in loss per token shows how much more it is like the target
+than like the corpus at large. Words and bigrams that are too rare for a count of their own
+share what probability each model has left over.
 """
 
 from __future__ import annotations
@@ -18,128 +19,170 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundrisk.llm.storage import broadcast_up_to, settle
 from fundrisk.llm.words import WordTable, plain_words, text_slices
 
+#: Counts in the corpus and in the target: of a word or bigram, and of how often it ends a text.
+_COUNTS = ("n", "n_target", "last", "last_target")
+#: Text whose words are counted or scored at a time, and bigrams whose counts the driver reads at a time.
+COUNTED_BYTES = 2 << 20
+BIGRAMS_AT_ONCE = 1_000_000
+
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 @dataclass(frozen=True)
-class Inventory:
-    """The vocabulary (word hashes; all other words share the number after them) and the bigrams that have a count of their own."""
+class Vocabulary:
+    """Hashes of the words that have a number of their own; all other words share the number after them."""
 
     words: pd.Index
-    pairs: pd.Index
+
+    def __len__(self) -> int:
+        return len(self.words) + 1
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         found = self.words.get_indexer(_hashes(words))
         return np.where(found < 0, len(self.words), found)
 
     def tokens(self, table: WordTable, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, bigram numbers (-1: none, as for a text's first word) and text sizes."""
+        """Word numbers, bigram keys (-1 for a text's first word) and text sizes."""
         words, sizes = table.look_up([plain_words(t) for t in texts])
         keys = np.full(len(words), -1, np.int64)
-        keys[1:] = words[:-1] * (len(self.words) + 1) + words[1:]
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        keys[starts] = -1
-        return words, self.pairs.get_indexer(keys), sizes
-
-    def count(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of all words and bigrams of the inventory over whole texts."""
-        size = len(self.words) + 1
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, found = WordTable(self.numbers), np.zeros(size + len(self.pairs), np.int64)
-            for _, texts in text_slices(batches):
-                words, pairs, _ = self.tokens(table, texts)
-                found[:size] += np.bincount(words, minlength=size)
-                found[size:] += np.bincount(pairs[pairs >= 0], minlength=len(self.pairs))
-            at = np.nonzero(found)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["at", "n"])
-
-        sums = docs.select("text").mapInArrow(add, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-        counts = np.zeros(size + len(self.pairs))
-        for batch in sums.toArrow().to_batches():
-            counts[batch.column("at").to_numpy()] = batch.column("n").to_numpy()
-        return counts[:size], counts[size:]
-
-    def losses(self, counts: tuple[np.ndarray, np.ndarray], smoothing: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Loss of each word alone, loss of each bigram, and the extra loss of an unlisted bigram by its first word."""
-        words, pairs = counts
-        alone = (words + 1) / (words.sum() + len(words))
-        keys = self.pairs.to_numpy()
-        before, after = keys // len(words), keys % len(words)
-        held = words + smoothing
-        return -np.log(alone), -np.log((pairs + smoothing * alone[after]) / held[before]), -np.log(smoothing / held)
-
-
-def take_inventory(docs: DataFrame, least: int = 2) -> Inventory:
-    """Words and bigrams that occur at least ``least`` times in a bounded sample ``docs(text)``."""
-
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
-            found, n = np.unique(_hashes([w for t in texts for w in plain_words(t)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
-
-    def frequent(counted: DataFrame) -> pd.Index:
-        kept = counted.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("key")
-        return pd.Index(np.sort(kept.toArrow().column("key").to_numpy().astype(np.int64)))
-
-    vocabulary = Inventory(frequent(docs.mapInArrow(words_of, "key long, n long")), pd.Index(np.empty(0, np.int64)))
-    size = len(vocabulary.words) + 1
-
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(vocabulary.numbers)
-        for _, texts in text_slices(batches):
+        keys[1:] = words[:-1] * len(self) + words[1:]
+        keys[(np.cumsum(sizes) - sizes)[sizes > 0]] = -1
+        return words, keys, sizes
+
+
+def _sums(keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """The distinct keys and the sum of each of the counts for them."""
+    found, place = np.unique(keys, return_inverse=True)
+    sums = [np.bincount(place, c, len(found)).astype(np.int64) for c in counts]
+    return pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["key", *_COUNTS[: len(sums)]])
+
+
+def _count_words(docs: DataFrame, least: int) -> tuple[Vocabulary, np.ndarray]:
+    """Words that occur at least ``least`` times in ``docs(text, good)``, and a row of counts for each and for all others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(_hashes)
+        for part, texts in text_slices(batches, most=COUNTED_BYTES):
             words, sizes = table.look_up([plain_words(t) for t in texts])
-            inside = np.ones(len(words), bool)
-            inside[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
-            second = np.nonzero(inside)[0]
-            found, n = np.unique(words[second - 1] * size + words[second], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+            good = np.repeat(part.column("good").to_numpy(zero_copy_only=False), sizes)
+            last = np.zeros(len(words), bool)
+            last[np.cumsum(sizes)[sizes > 0] - 1] = True
+            yield _sums(words, np.ones(len(words)), good, last, last & good)
+
+    schema = "key long, " + ", ".join(f"{c} long" for c in _COUNTS)
+    summed = [F.sum(c).alias(c) for c in _COUNTS]
+    own = docs.mapInArrow(count, schema).groupBy("key").agg(*summed)
+    found = own.groupBy(F.when(F.col("n") >= least, F.col("key")).alias("key")).agg(*summed).toArrow()
+    keys = found.column("key")
+    counts = np.stack([found.column(c).to_numpy() for c in _COUNTS], axis=1)
+    listed = keys.is_valid().to_numpy()
+    names = keys.drop_null().to_numpy()
+    order = np.argsort(names)
+    return Vocabulary(pd.Index(names[order])), np.vstack([counts[listed][order], counts[~listed].sum(axis=0)])
+
+
+def _count_bigrams(docs: DataFrame, vocabulary: Vocabulary, least: int) -> DataFrame:
+    """``key, n, n_target`` of the bigrams that occur at least ``least`` times in ``docs(text, good)``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(vocabulary.numbers)
+        for part, texts in text_slices(batches, most=COUNTED_BYTES):
+            _, keys, sizes = vocabulary.tokens(table, texts)
+            good = np.repeat(part.column("good").to_numpy(zero_copy_only=False), sizes)
+            inside = keys >= 0
+            yield _sums(keys[inside], np.ones(int(inside.sum())), good[inside])
+
+    own = docs.mapInArrow(count, "key long, n long, n_target long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    return settle(own.filter(F.col("n") >= least))
 
-    return Inventory(vocabulary.words, frequent(docs.mapInArrow(pairs_of, "key long, n long")))
+
+def _in_order(bigrams: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys and both counts in portions with rising keys, so that the driver holds few counts at once."""
+    portions = -(-bigrams.count() // BIGRAMS_AT_ONCE)
+    ends = [size * size * k // portions for k in range(portions + 1)] if portions else []
+    for start, end in zip(ends, ends[1:], strict=False):
+        found = bigrams.filter((F.col("key") >= start) & (F.col("key") < end)).toArrow()
+        keys, *counts = (found.column(c).to_numpy() for c in ("key", "n", "n_target"))
+        order = np.argsort(keys)
+        yield keys[order], counts[0][order], counts[1][order]
+
+
+class BigramModel:
+    """Loss of each word alone, of each listed bigram, and the extra loss of an unlisted one by its first word.
+
+    Learnt from how often each word occurs and how often it is followed by another, then from
+    portions of the listed bigrams. After each word, the chances of all words add up to 1.
+    """
+
+    def __init__(self, words: np.ndarray, followed: np.ndarray, smoothing: float):
+        self._chances = (words + 1) / (words.sum() + len(words))
+        self._held, self._smoothing = followed + smoothing, smoothing
+        self._rest, self._others = followed.astype(float), np.ones(len(words))
+        self._listed: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        before, after = keys // len(self._held), keys % len(self._held)
+        chances = self._chances[after]
+        self._listed.append(-np.log((counts + self._smoothing * chances) / self._held[before]).astype(np.float32))
+        self._rest -= np.bincount(before, counts, len(self._held))
+        self._others -= np.bincount(before, chances, len(self._held))
+
+    def losses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # What the listed bigrams leave over is shared by the other second words, by their own chances.
+        others = np.maximum(self._others, self._chances.min())
+        unlisted = -np.log((self._rest + self._smoothing * others) / (others * self._held))
+        return -np.log(self._chances), np.concatenate([np.empty(0, np.float32), *self._listed]), unlisted
 
 
 def score_documents(
     docs: DataFrame,
     target_ids: DataFrame,
-    target_documents: int = 5_000,
     smoothing: float = 2.0,
+    least: int = 2,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """One row for each document: ``<id>, n_words, target_loss, background_loss, score``.
 
-    ``target_ids`` (one column) names the good documents; about ``target_documents`` of them,
-    chosen by a hash of their ids, make the target model, which bounds vocabulary and bigrams.
-    Background counts cover every word of ``docs``. Losses are in nats per word, and ``score``
-    is background minus target loss: higher is more like the target. A text without words
-    (null or empty too) has null losses and score. Without target documents every known
+    ``target_ids`` (one column) names the good documents; all of them make the target model.
+    Words and bigrams that occur at least ``least`` times in ``docs`` have counts of their
+    own, so the models grow with the variety of the corpus. Losses are in nats per word, and
+    ``score`` is background minus target loss: higher is more like the target. A text without
+    words (null or empty too) has null losses and score. Without target documents every known
     word is equally unexpected to the target model. Other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col("text"))
-    named = target_ids.select(F.col(target_ids.columns[0]).alias("named")).distinct()
-    share = min(1.0, target_documents / max(1, named.count()))
-    named = named.filter(F.pmod(F.xxhash64("named"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    target = rows.join(F.broadcast(named), F.col("id") == F.col("named"), "left_semi").select("text")
-    inventory = take_inventory(target)
-    models = [inventory.losses(inventory.count(d), smoothing) for d in (target, rows)]
+    named = broadcast_up_to(target_ids.select(F.col(target_ids.columns[0]).alias("named")).distinct(), 1_000_000)
+    marked = rows.join(named, F.col("id") == F.col("named"), "left").select("text", F.col("named").isNotNull().alias("good"))
+    vocabulary, words = _count_words(marked, least)
+    background, target = (BigramModel(words[:, k], words[:, k] - words[:, k + 2], smoothing) for k in (0, 1))
+    portions = [np.empty(0, np.int64)]
+    for keys, n, n_target in _in_order(_count_bigrams(marked, vocabulary, least), len(vocabulary)):
+        portions.append(keys)
+        background.add(keys, n)
+        target.add(keys, n_target)
+    shared = rows.sparkSession.sparkContext.broadcast((np.concatenate(portions), target.losses(), background.losses()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(inventory.numbers)
-        for part, texts in text_slices(batches):
-            words, pairs, sizes = inventory.tokens(table, texts)
-            first = np.zeros(len(words), bool)
+        table = WordTable(vocabulary.numbers)
+        keys, *models = shared.value
+        for part, texts in text_slices(batches, most=COUNTED_BYTES):
+            words, own, sizes = vocabulary.tokens(table, texts)
             filled = sizes > 0
             starts = (np.cumsum(sizes) - sizes)[filled]
-            first[starts] = True
+            place = np.searchsorted(keys, own)
+            listed = np.zeros(len(own), bool)
+            inside = place < len(keys)
+            listed[inside] = keys[place[inside]] == own[inside]
             before = np.roll(words, 1)
             out = []
             for alone, together, unlisted in models:
-                loss = alone[words] + np.where(first, 0.0, unlisted[before])
-                listed = pairs >= 0
-                loss[listed] = together[pairs[listed]]
+                loss = alone[words] + np.where(own < 0, 0.0, unlisted[before])
+                loss[listed] = together[place[listed]]
                 means = np.full(len(texts), np.nan)
                 if len(starts):
                     means[filled] = np.add.reduceat(loss, starts) / sizes[filled]

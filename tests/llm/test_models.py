@@ -64,13 +64,39 @@ def test_scores_prefer_the_target(spark):
 def test_losses_are_those_of_a_smoothed_bigram_model(spark):
     docs = spark.createDataFrame([(0, "a b a b c"), (1, "a b z")], "doc_id long, text string")
     found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id = 0").select("doc_id"), smoothing=2.0).collect()}
-    # a and b occur twice in the target; c and z share one number
+    # a and b occur more than once; c and z share one number, so that b is followed by it twice
     alone = {"a": (3 + 1) / 11, "b": (3 + 1) / 11, "?": (2 + 1) / 11}
     second = (3 + 2 * alone["b"]) / (3 + 2)
-    third = 2 * alone["?"] / (3 + 2)
+    third = (2 + 2 * alone["?"]) / (3 + 2)
     assert found[1].background_loss == pytest.approx(-np.log([alone["a"], second, third]).mean())
 
 
+def test_chances_after_each_word_add_up_to_one():
+    words, followed, keys = np.array([6, 5, 3, 2]), np.array([5, 5, 2, 1]), np.array([1, 2, 4, 11])
+    model = lm_scoring.BigramModel(words, followed, 2.0)
+    for part in (slice(0, 2), slice(2, 4)):
+        model.add(keys[part], np.array([3, 1, 2, 1])[part])
+    alone, listed, unlisted = model.losses()
+    loss = alone[None, :] + unlisted[:, None]
+    loss[keys // 4, keys % 4] = listed
+    assert np.exp(-loss).sum(axis=1) == pytest.approx(np.ones(4))
+
+
+def test_shuffled_words_are_less_like_the_target(spark):
+    """Good documents follow an order of words that others lack; the others' bigrams are counted too."""
+    chooser = np.random.default_rng(3)
+
+    def chain(step):
+        at = chooser.integers(400)
+        return [f"w{(at := (at * step + chooser.integers(3)) % 400)}" for _ in range(80)]
+
+    good = [chain(7) for _ in range(150)]
+    rows = [*good, *(chain(11) for _ in range(600)), *(chooser.permutation(g).tolist() for g in good)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id < 100").select("doc_id")).collect()}
+    assert all(found[i].score > found[750 + i].score for i in range(150))
+
+
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = lm_scoring.score_documents(docs, docs.select("doc_id")).collect()
