@@ -27,10 +27,21 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}")
+_IBAN_REST = r"(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])"
 _ID_NUMBER = re.compile(r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGITS = re.compile(r"[0-9]")
 
+#: Characters of an international bank account number, by length, and the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN_RESTS = {c: re.compile(_IBAN_REST % (n - 4)) for n, countries in IBAN_LENGTHS.items() for c in countries.split()}
+_OTHER_REST = re.compile(_IBAN_REST % "11,30")
+
 #: Words near a span that speak for its kind.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
@@ -96,9 +107,16 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        if (m.start() == 0 or not text[m.start() - 1].isalnum()) and mod97_valid(m[0].replace(" ", "")):
-            yield m.span()
+    """Each number is as long as its country's are, so that words after it are not taken in."""
+    last = 0
+    for m in _IBAN_START.finditer(text):
+        start = m.start()
+        if start < last or (start and text[start - 1].isalnum()):
+            continue
+        rest = _IBAN_RESTS.get(m[0][:2], _OTHER_REST).match(text, m.end())
+        if rest and mod97_valid(text[start : rest.end()].replace(" ", "")):
+            last = rest.end()
+            yield start, last
 
 
 def find_spans(text: str, threshold: float = 0.6) -> list[tuple[int, int, str, float]]:
