@@ -25,8 +25,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language: null texts and texts without letters."""
-    predicted = language_id.fit(docs).predictor()(docs["text"])
+    """Drop documents that have no language: null texts and texts without letters.
+
+    Without a labelled document no language can be learnt, and all texts with letters stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
+    predicted = model.predictor()(docs["text"])
     return docs.filter(predicted["lang"] != language_id.UNDETERMINED)
 
 

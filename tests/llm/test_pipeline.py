@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.odd_texts import no_documents, odd_documents, prose
@@ -45,6 +46,12 @@ def test_known_languages(spark, folder):
     assert Counter(kept) == Counter(r for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
 
 
+def test_texts_stay_if_no_document_has_a_language_label(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder).collect()
+    assert kept and Counter(kept) == Counter(r for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
+
+
 def test_one_row_of_each_text_stays(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     least = {}
