@@ -1,9 +1,10 @@
 """Find benchmark items in documents by latent semantic retrieval and alignment checks.
 
-Words are weighted by TF-IDF with document frequencies of the whole corpus. A randomised
-singular value decomposition of the benchmark passages, accumulated by Spark, gives each of
-their words a short latent vector; words that no item uses have none, so prose around a leaked
-passage hardly disturbs its vector. Every document is read in overlapping windows whose
+Words are weighted by TF-IDF with document frequencies of the whole corpus. Items are searched
+for in blocks of no more passages than the latent space has dimensions, so that it holds each
+of them whole. A randomised singular value decomposition of a block's passages, accumulated by
+Spark, gives each of their words a short latent vector; words that no item uses have none, so
+prose around a leaked passage hardly disturbs its vector. Every document is read in overlapping windows whose
 vectors are compared with all items' by cosine. Candidates are confirmed by the longest common
 subsequence of words, and looser matches by the item's answer.
 """
@@ -28,6 +29,8 @@ FEW_TERMS = 5
 SEARCHED_BYTES = 1 << 20
 BLOCKS_AT_ONCE = 512
 COSINES_AT_ONCE = 1 << 22
+#: Part of an item's own weight in a window that holds it whole, less rounding.
+WHOLE = 0.99
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Limits:
     stride: half a window, in words; an item up to this long always lies whole in a window.
         Items longer than a window are searched for in passages of about equal length.
     cosine, coverage: least cosine of window and item, and least part of the item's own
-        weight that the window holds, for a candidate.
+        weight that the window holds, for a candidate. One that holds all of it always is one.
     copied: part of an item's words, in order, that makes a leak by itself.
     paraphrased: part that makes a leak if the answer occurs too.
     least_words: shorter items are not searched for, as their words meet by chance.
@@ -128,19 +131,28 @@ def common_words(item: list[bytes], words: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) -> DataFrame | None:
-    """Leaks of one block of benchmark items."""
-    items = []
-    for r in passages.collect():
+Passage = tuple[object, list[bytes], bytes]
+
+
+def _passages(items: DataFrame, limits: Limits) -> list[Passage]:
+    """Item id, words and answer of each passage to search for, from ``items(item, text, answer)``."""
+    found = []
+    for r in items.collect():
         words = plain_words(r.text.encode())
         answer = plain_words((r.answer or "").encode())
         for passage in np.array_split(np.array(words, object), -(-len(words) // (2 * limits.stride))) if len(words) >= limits.least_words else ():
             passage = passage.tolist()
-            items.append((r.item, passage, b" " + b" ".join(answer or passage[-limits.answer_words :]) + b" "))
-    if not items:
-        return None
-    every = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words for _, words, _ in items)))}
-    found, total = _document_frequencies(docs, every)
+            found.append((r.item, passage, b" " + b" ".join(answer or passage[-limits.answer_words :]) + b" "))
+    return found
+
+
+def _distinct_words(items: list[Passage]) -> dict[bytes, int]:
+    return {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words for _, words, _ in items)))}
+
+
+def _search(docs: DataFrame, items: list[Passage], found: np.ndarray, total: int, limits: Limits, item_type: str) -> DataFrame:
+    """Leaks of one block of passages; ``found`` has the document frequency of each of its distinct words."""
+    every = _distinct_words(items)
     used = found * COMMON <= total
     rare = used.copy()
     for _, words, _ in items:
@@ -149,10 +161,11 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
             used[at] = True
     terms = {w: k for k, w in enumerate(w for w, place in every.items() if used[place])}
     weights = np.log((total + 2) / (found[used] + 1))
-    vectors = (latent_terms(passages, weights, terms, rank) * weights[:, None]).astype(np.float32)
+    texts = docs.sparkSession.createDataFrame([(b" ".join(words).decode(),) for _, words, _ in items], "text string")
+    vectors = (latent_terms(texts, weights, terms, len(items)) * weights[:, None]).astype(np.float32)
     targets = np.stack([vectors[at[at >= 0]].sum(axis=0) for at in (_places(terms, words) for _, words, _ in items)])
     lengths = np.linalg.norm(targets, axis=1)
-    stride, item_type = limits.stride, passages.schema["item"].dataType.simpleString()
+    stride = limits.stride
 
     def block_sums(at: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Sum of the vectors of the terms ``at`` from each start to the next."""
@@ -191,6 +204,8 @@ def _search(docs: DataFrame, passages: DataFrame, limits: Limits, rank: int) ->
             part = sums[start : start + at_once]
             dots = part @ targets.T
             near = (dots >= limits.coverage * lengths**2) & (dots >= limits.cosine * lengths * np.linalg.norm(part, axis=1)[:, None])
+            # A window that holds all of a short item can still be far from it by cosine.
+            near |= dots >= WHOLE * lengths**2
             for w, i in zip(*np.nonzero(near), strict=True):
                 d, at = int(doc[start + w]), int(block[start + w]) * stride
                 _, item, answer = items[i]
@@ -233,18 +248,26 @@ def find_leaks(
 
     ``copied`` is the part of the item's words found in order, ``answered`` whether its answer
     occurs near them; the answer comes from the benchmark's ``answer`` column if it has one.
-    A passage of an item longer than a window is enough. Case and punctuation don't count. The corpus is read twice for every ``items_at_once``
-    items, and no more than these are held at once. Null and empty texts never match; items
+    A passage of an item longer than a window is enough. Case and punctuation don't count. No more than ``items_at_once`` items
+    are held at once; for these the corpus is read once, and once more for every ``rank`` passages. Null and empty texts never match; items
     with the same id are searched for one by one.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col("text"))
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     passages = benchmark.select(F.col(item_column).alias("item"), "text", answer.alias("answer")).filter("text is not null")
+    item_type = passages.schema["item"].dataType.simpleString()
     groups = -(-passages.count() // items_at_once)
-    found = [_search(rows, passages.filter(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == g), limits, rank) for g in range(groups)]
-    found = [f for f in found if f is not None]
+    found = []
+    for g in range(groups):
+        items = _passages(passages.filter(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == g), limits)
+        if not items:
+            continue
+        every = _distinct_words(items)
+        frequencies, total = _document_frequencies(rows, every)
+        for start in range(0, len(items), rank):
+            block = items[start : start + rank]
+            found.append(_search(rows, block, frequencies[_places(every, list(_distinct_words(block)))], total, limits, item_type))
     if not found:
-        item_type = passages.schema["item"].dataType.simpleString()
         found = [rows.sparkSession.createDataFrame([], f"id {rows.schema['id'].dataType.simpleString()}, item {item_type}, copied double, cosine double, answered boolean")]
     leaks = found[0]
     for more in found[1:]:

@@ -144,6 +144,15 @@ def test_leaks(spark, at_once):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 3), (1, 7), (2, 7)}
 
 
+def test_every_copy_of_many_short_items_is_found(spark):
+    chooser = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in chooser.zipf(1.3, 14 + 200) % 5_000) for _ in range(1_000)]
+    items = [" ".join(t.split()[: 8 + i % 7]) for i, t in enumerate(texts)]
+    docs = [(i, f"{' '.join(texts[i - 1].split()[14:100])} {item} {' '.join(texts[i - 2].split()[100:])}") for i, item in enumerate(items)]
+    leaks = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.doc_id for r in leaks.filter("doc_id = item_id and copied = 1").collect()} == set(range(1_000))
+
+
 def test_leaks_of_odd_rows(spark):
     docs, benchmark = leaking(spark)
     odd = odd_documents(spark)
