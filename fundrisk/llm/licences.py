@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 #: Standard notices by which a text names its licence, each a line of its own.
 NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."),
@@ -88,6 +90,69 @@ TEXTS = {
     "BSD-3-Clause": _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY,
 }
 
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind}General Public License for more details.
+
+You should have received a copy of the GNU {kind}General Public License
+along with this {work}; if not, {ending}.
+"""
+_GNU_ENDINGS = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+)
+
+#: Standard headers of source files, whose first paragraph names the licence by itself.
+HEADERS = [
+    ("Apache-2.0", """
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""),
+    *(("MPL-2.0", f"""
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http{address}/MPL/2.0/.
+""") for address in ("://mozilla.org", "://www.mozilla.org")),
+    *(
+        (f"{name}-{version}", _GNU_HEADER.format(work=work, kind=kind, version=short, ending=ending))
+        for name, kind, versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "Lesser ", ("2.1", "3.0")))
+        for version in versions
+        for short in {version, version.removesuffix(".0")}
+        for work in ("program", "library", "file", "software")
+        for ending in _GNU_ENDINGS
+    ),
+    *((name, TEXTS[name]) for name in ("MIT", "MIT-0", "ISC", "0BSD")),
+    ("BSD-3-Clause", _BSD_NAMES),
+]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of the long licences, each with and without the advice after its terms."""
+    found = []
+    for file in files("fundrisk.llm").joinpath("licence_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(file.name.removesuffix(".txt"), t) for t in {text, terms, terms + end}]
+    return found
+
+
 #: Titles that may stand above a licence text.
 TITLES = ("MIT License", "The MIT License", "The MIT License (MIT)", "ISC License", "BSD 2-Clause License", "BSD 3-Clause License", "MIT No Attribution", "BSD Zero Clause License")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundrisk.llm import chat_format, license_scan, mixing
-from fundrisk.llm.licences import TEXTS
+from fundrisk.llm.licences import HEADERS, TEXTS, full_texts
 from fundrisk.llm.queries import chat_digests
 from tests.llm.odd_texts import no_documents, odd_documents, prose
 
@@ -113,7 +113,20 @@ def test_licences(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.licence, r.extent, r.n) for r in license_scan.find_licences(docs).collect()}
-    assert found == {(0, "MIT", "document", 1), (1, "MIT", "document", 1), (2, "BSD-3-Clause", "document", 1), (4, "MIT", "line", 2)}
+    assert found == {(0, "MIT", "document", 1), (1, "MIT", "document", 1), (2, "BSD-3-Clause", "document", 1), (3, "ISC", "block", 1), (4, "MIT", "line", 2)}
+
+
+def test_long_licences_and_headers_of_source_files(spark):
+    long = {name: text for name, text in full_texts() if "END OF TERMS" in text or name in ("MPL-2.0", "LGPL-3.0")}
+    headers = dict(HEADERS)
+    texts = [(f"{name} text", text) for name, text in long.items()]
+    for name in ("MIT", "MPL-2.0", "Apache-2.0", "GPL-3.0", "LGPL-2.1"):
+        lines = headers[name].strip().split("\n")
+        texts.append((f"{name} plain", "/*\n" + "\n".join(lines) + "\n*/\n\nint main() {\n  return 0;\n}\n"))
+        texts.append((f"{name} comment", "# Copyright (c) 2020 Nobody\n#\n" + "\n".join(f"# {t}" for t in lines) + "\n\nimport os\nprint(os.name)\n"))
+    found = license_scan.find_licences(spark.createDataFrame(texts, "doc_id string, text string")).filter("extent != 'line'").collect()
+    assert len(long) == 6
+    assert {(r.doc_id, r.licence, r.extent) for r in found} == {(t, t.split()[0], "document" if t.endswith("text") else "block") for t, _ in texts}
 
 
 def test_licences_of_odd_rows(spark):
