@@ -8,11 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.llm import chat_format, decontamination, exact_dedup, language_id, license_scan, lm_scoring, mixing, pii, secret_scan, simhash
+from fundrisk.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    fill_in_middle,
+    language_id,
+    license_scan,
+    lm_scoring,
+    mixing,
+    pii,
+    secret_scan,
+    sharding,
+    simhash,
+    spelling,
+)
 from fundrisk.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 HELD_OUT = (3, 1)
+SHARDS = 40
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +116,23 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.find_leaks(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def sharded(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place in it of every document, and its shard once there is one more."""
+    placed = sharding.assign_shards(_read(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def filled_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that, as digests."""
+    made = fill_in_middle.fill_in_middle(_read(spark, root, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The frequent words of ``docs(text)``, each with the spelling that it is a variant of."""
+    found = spelling.group_variants(spelling.count_words(docs))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
