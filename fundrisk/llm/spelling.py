@@ -28,8 +28,8 @@ from fundrisk.llm.words import text_slices
 WORD = r"[A-Za-zÀ-ÿ]+"
 LEVELS = 32
 LETTERS = 26 + 64
-#: Trie nodes of one level that are sent to all executors; larger levels are joined by shuffle.
-BROADCAST_NODES = 100_000
+#: A level with more edges than this is joined by shuffle, others are sent to all executors.
+BROADCAST_EDGES = 200_000
 _PRIMES, _BASES = (2147483629, 2147483647), (911382323, 972663749)
 
 
@@ -52,48 +52,45 @@ def count_words(docs: DataFrame, text_column: str = "text", shortest: int = 5, l
     return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
-def trie_level(words: DataFrame, depth: int) -> DataFrame:
-    """``node, next, ends`` for every prefix of ``depth`` letters: the letters that follow it, and whether it is a word."""
-    letter = F.nullif(F.substring("word", depth + 1, 1), F.lit(""))
-    steps = words.filter(F.length("word") >= depth).select(F.substring("word", 1, depth).alias("node"), letter.alias("letter"))
-    return steps.groupBy("node").agg(F.collect_set("letter").alias("next"), F.bool_or(F.col("letter").isNull()).alias("ends"))
+def trie_edges(words: DataFrame, depth: int) -> DataFrame:
+    """``node, letter`` for each letter that follows a prefix of ``depth`` letters; the end of a word is an empty letter."""
+    steps = words.filter(F.length("word") >= depth)
+    return steps.select(F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, 1).alias("letter")).distinct()
 
 
-def _moves() -> Column:
-    """The states that follow one that has reached a node.
+def _edited(words: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+    """``word, node, rest`` after an edit behind the first ``depth`` letters of each word.
 
-    Before its edit, a word may get another letter in between (other than its next one, which
-    is found one letter later) or a greater letter instead of its next one. Left-out and lesser
-    letters are the same pairs seen from the other word.
+    Another letter comes in between (other than the word's next one, as that is found one
+    letter later) or a greater letter instead of the next one. Left-out and lesser letters are
+    the same pairs seen from the other word.
     """
-    rest, letter = F.col("rest"), F.substring("rest", 1, 1)
-    shorter = F.substring(rest, F.lit(2), F.length(rest))
-
-    def state(node: Column, rest: Column, found: bool = False) -> Column:
-        return F.struct(node.alias("node"), rest.alias("rest"), F.lit(found).alias("found"))
-
-    inserted = F.transform(F.filter("next", lambda c: c != letter), lambda c: state(F.concat("node", c), rest))
-    replaced = F.transform(F.filter("next", lambda c: (rest != "") & (c > letter)), lambda c: state(F.concat("node", c), shorter))
-    matched = F.when(F.array_contains("next", letter), F.array(state(F.concat("node", letter), shorter)))
-    ended = F.when((rest == "") & F.col("ends"), F.array(state(F.col("node"), rest, True)))
-    return F.when(F.col("edited"), F.coalesce(matched, ended)).otherwise(F.concat(inserted, replaced))
+    own = words.filter(F.length("word") >= depth).select("word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"))
+    ahead, node = own.join(edges.filter("letter != ''"), "node"), F.concat("node", "letter").alias("node")
+    following = F.substring("rest", 1, 1)
+    inserted = ahead.filter(F.col("letter") != following).select("word", node, "rest")
+    replaced = ahead.filter((following != "") & (F.col("letter") > following)).select("word", node, F.substring("rest", 2, LEVELS).alias("rest"))
+    return inserted.unionByName(replaced)
 
 
 def _short_pairs(words: DataFrame) -> list[DataFrame]:
     """``a, b`` for every two of ``words(word)`` one edit apart, each pair once, in a table for each level."""
     total, longest = words.agg(F.count("*"), F.max(F.length("word"))).first()
-    found, reached = [], None
-    for depth in range((longest or -1) + 1):
-        own = words.filter(F.length("word") >= depth).select(
-            "word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"), F.lit(False).alias("edited")
-        )
-        states = own if reached is None else own.unionByName(reached)
-        edges = trie_level(words, depth)
-        if min(total, LETTERS**depth) <= BROADCAST_NODES:
-            edges = F.broadcast(edges)
-        level = settle(states.join(edges, "node").select("word", F.explode(_moves()).alias("to")).select("word", "to.*"))
+
+    def edges_at(depth: int) -> DataFrame:
+        edges = trie_edges(words, depth)
+        return F.broadcast(edges) if min(total, LETTERS ** (depth + 1)) <= BROADCAST_EDGES else edges
+
+    found, reached, edges = [], None, edges_at(0)
+    for depth in range(1, (longest or 0) + 1):
+        states = _edited(words, edges, depth - 1)
+        if reached is not None:
+            states = states.unionByName(reached)
+        edges = edges_at(depth)
+        matched = states.withColumn("letter", F.substring("rest", 1, 1)).join(edges, ["node", "letter"])
+        level = settle(matched.select("word", F.concat("node", "letter").alias("node"), F.substring("rest", 2, LEVELS).alias("rest"), (F.col("rest") == "").alias("found")).hint("rebalance"))
         found.append(level.filter("found").select(F.col("word").alias("a"), F.col("node").alias("b")))
-        reached = level.filter("not found").select("word", "node", "rest", F.lit(True).alias("edited"))
+        reached = level.filter("not found").drop("found")
     return found
 
 

@@ -127,22 +127,27 @@ def test_cuts_between_lines(spark):
             assert all(len(text[:cut].splitlines(keepends=True)[-1:]) == 0 or cut == len(text) or text[cut - 1] == "\n" for cut in (r.prefix_chars, r.prefix_chars + r.middle_chars))
 
 
-def one_edit(a, b):
-    """Whether exactly one inserted, deleted or replaced letter parts two texts."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    k = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[k + (len(a) == len(b)) :] == b[k + 1 :]
+def plain_near(words):
+    """The words one edit away from each word, by looking up what is left of it without each letter."""
+    holed, near = {}, {w: set() for w in words}
+    for w in words:
+        for k in range(len(w)):
+            holed.setdefault((k, w[:k], w[k + 1 :]), set()).add(w)
+            shorter = w[:k] + w[k + 1 :]
+            if shorter in near:
+                near[w].add(shorter)
+                near[shorter].add(w)
+    for alike in holed.values():
+        for w in alike:
+            near[w] |= alike - {w}
+    return near
 
 
 def plain_variants(counts):
-    """``word, n, n_near, form, form_n, root`` of every word, by comparing all with all."""
-    forms, near = {}, {}
+    """``word, n, n_near, form, form_n, root`` of every word."""
+    forms, near = {}, plain_near(counts)
     for w, n in counts.items():
-        others = sorted((-m, v) for v, m in counts.items() if one_edit(w, v))
-        near[w] = len(others)
+        others = sorted((-counts[v], v) for v in near[w])
         if others and -others[0][0] >= 2 * n:
             forms[w] = others[0][1]
     rows = set()
@@ -150,7 +155,7 @@ def plain_variants(counts):
         root = w
         while root in forms:
             root = forms[root]
-        rows.add((w, n, near[w], forms.get(w), counts.get(forms.get(w)), root))
+        rows.add((w, n, len(near[w]), forms.get(w), counts.get(forms.get(w)), root))
     return rows
 
 
