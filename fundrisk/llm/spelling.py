@@ -4,7 +4,9 @@ The vocabulary forms a trie: each prefix of a word is a node, with an edge for e
 follows it. A search state is a word, the letters it has still to match and the node it has
 reached. Level by level, the states of all words are joined with the table of that level's
 edges. Every word may leave its own path once, by one edit; states that then reach the end of
-a word have found a neighbour.
+a word have found a neighbour. Near its root a trie leads almost everywhere, so words leave
+their path only in their second half: the trie also holds all words backwards, in which edits of the
+first half come late.
 
 Words of more than ``LEVELS`` letters would need a join for each further letter. They meet by
 hashes of what is left of them without one letter instead, which finds the same neighbours.
@@ -21,15 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundrisk.llm.storage import settle
+from fundrisk.llm.storage import broadcast_up_to, settle, settle_as
 from fundrisk.llm.words import text_slices
+from fundrisk.session import job_dir
 
 #: Letters A to Z and the Latin-1 letters from U+00C0 on.
 WORD = r"[A-Za-zÀ-ÿ]+"
 LEVELS = 32
-LETTERS = 26 + 64
+#: First letter of a word in the trie: written forwards or backwards.
+FORWARDS, BACKWARDS = ">", "<"
 #: A level with more edges than this is joined by shuffle, others are sent to all executors.
-BROADCAST_EDGES = 200_000
+BROADCAST_EDGES = 100_000
 _PRIMES, _BASES = (2147483629, 2147483647), (911382323, 972663749)
 
 
@@ -59,13 +63,14 @@ def trie_edges(words: DataFrame, depth: int) -> DataFrame:
 
 
 def _edited(words: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    """``word, node, rest`` after an edit behind the first ``depth`` letters of each word.
+    """``word, node, rest`` after an edit behind the first ``depth`` letters, for words of which that is half or more.
 
     Another letter comes in between (other than the word's next one, as that is found one
     letter later) or a greater letter instead of the next one. Left-out and lesser letters are
     the same pairs seen from the other word.
     """
-    own = words.filter(F.length("word") >= depth).select("word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"))
+    own = words.filter(F.length("word").between(depth, 2 * depth))
+    own = own.select("word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"))
     ahead, node = own.join(edges.filter("letter != ''"), "node"), F.concat("node", "letter").alias("node")
     following = F.substring("rest", 1, 1)
     inserted = ahead.filter(F.col("letter") != following).select("word", node, "rest")
@@ -73,25 +78,34 @@ def _edited(words: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
     return inserted.unionByName(replaced)
 
 
-def _short_pairs(words: DataFrame) -> list[DataFrame]:
-    """``a, b`` for every two of ``words(word)`` one edit apart, each pair once, in a table for each level."""
-    total, longest = words.agg(F.count("*"), F.max(F.length("word"))).first()
+def _short_pairs(words: DataFrame) -> DataFrame:
+    """``a, b`` for every two of ``words(word)`` one edit apart; a pair may come twice."""
+    words = words.select(F.explode(F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))).alias("word"))
+    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
 
     def edges_at(depth: int) -> DataFrame:
-        edges = trie_edges(words, depth)
-        return F.broadcast(edges) if min(total, LETTERS ** (depth + 1)) <= BROADCAST_EDGES else edges
+        return broadcast_up_to(trie_edges(words, depth), BROADCAST_EDGES)
 
-    found, reached, edges = [], None, edges_at(0)
-    for depth in range(1, (longest or 0) + 1):
+    folder = job_dir(words.sparkSession, "spelling_states")
+    reached, edges = None, edges_at(1)
+    for depth in range(2, longest + 1):
         states = _edited(words, edges, depth - 1)
         if reached is not None:
             states = states.unionByName(reached)
         edges = edges_at(depth)
         matched = states.withColumn("letter", F.substring("rest", 1, 1)).join(edges, ["node", "letter"])
-        level = settle(matched.select("word", F.concat("node", "letter").alias("node"), F.substring("rest", 2, LEVELS).alias("rest"), (F.col("rest") == "").alias("found")).hint("rebalance"))
-        found.append(level.filter("found").select(F.col("word").alias("a"), F.col("node").alias("b")))
+        further = matched.select("word", F.concat("node", "letter").alias("node"), F.substring("rest", 2, LEVELS).alias("rest"), (F.col("rest") == "").alias("found"))
+        level = settle_as(further, f"{folder}/depth={depth}")
         reached = level.filter("not found").drop("found")
-    return found
+    if reached is None:
+        return words.select(F.col("word").alias("a"), F.col("word").alias("b")).limit(0)
+
+    def plain(word: str) -> Column:
+        letters = F.substring(word, 2, LEVELS)
+        return F.when(F.col(word).startswith(BACKWARDS), F.reverse(letters)).otherwise(letters)
+
+    found = words.sparkSession.read.schema(level.schema).parquet(folder).filter("found")
+    return found.select(plain("word").alias("a"), plain("node").alias("b"))
 
 
 def _powers(base: int, n: int, prime: int) -> np.ndarray:
@@ -139,7 +153,7 @@ def _long_pairs(words: DataFrame) -> DataFrame:
     """``a, b`` for every two of ``words(word)`` one edit apart, of which at least one has more than ``LEVELS`` letters.
 
     Two words that differ in one letter have the same rest at the same place, and a word with
-    one letter more has the other word as a rest. At most ``LETTERS`` words share a place and rest.
+    one letter more has the other word as a rest. As many words share a place and rest as there are letters, at most.
     """
     keyed = words.filter(F.length("word") >= LEVELS).select(F.xxhash64("word").alias("key"), "word")
     hashes = settle(keyed.mapInArrow(_hash_letters, "key long, size long, place long, rest long, last boolean"))
@@ -156,10 +170,8 @@ def _long_pairs(words: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``a, b`` for every two of the distinct ``words(word)`` that one inserted, deleted or replaced letter parts, each pair once."""
-    pairs = _long_pairs(words)
-    for level in _short_pairs(words.filter(F.length("word") <= LEVELS)):
-        pairs = pairs.unionByName(level)
-    return pairs
+    pairs = _short_pairs(words.filter(F.length("word") <= LEVELS)).unionByName(_long_pairs(words))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -18,6 +18,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle_as(df: DataFrame, path: str) -> DataFrame:
+    """Like ``settle``, as Parquet in the new folder ``path``: smaller for long tables of short texts."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``rows`` rows, else as it is."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
