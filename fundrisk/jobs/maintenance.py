@@ -20,7 +20,7 @@ from fundrisk.plans.incremental import PRESENT, DeltaStore, read_day_table, row_
 from fundrisk.sources.tables import TABLE_NAMES, load_tables, typed_day
 
 K = ["trade_day", "pid"]
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 MARKET = ("trade_calendar", "contracts", "products", "daily_bars")
 
 
@@ -42,13 +42,13 @@ def incremental_daily_update(
     cfg: ReportConfig = DEFAULT_CONFIG,
     state_dir: str | None = None,
     stop_after: int | None = None,
-    at_once: int = 8,
+    at_once: int = 500,
 ) -> DataFrame:
     """Process the export files one file day at a time and return the maintained report.
 
     Safe to stop and rerun: file days whose rows are unchanged are skipped, all others are
     redone. Unless ``state_dir`` is given, each configuration and each content of the market
-    tables has a state of its own. ``at_once`` file days are processed side by side.
+    tables has a state of its own. Up to ``at_once`` file days are reduced in one Spark job.
     """
     plan = FundReport(load_tables(spark, root), cfg)
     path = state_dir or state_folder(spark, "incremental_daily_update", root, plan)

@@ -2,11 +2,10 @@
 
 The state lives in one folder of the shared file system:
 
-* ``deltas/step=<file day>/trade_day=<day>``: what one export file day contributes, already
-  reduced: the fund's balance rows, P&L sums per account-day, and per-contract margin and
-  value partials (column ``kind`` tells them apart). A step's folder is replaced when the step
-  is rerun, so neither doubled nor withdrawn rows remain; refreshing a day reads that day's
-  folders alone.
+* ``deltas/step=<file day>``: what one export file day contributes, already reduced: the
+  fund's balance rows, P&L sums per account-day, and per-contract margin and value partials
+  (column ``kind`` tells them apart). A step's folder is replaced when the step is rerun, so
+  neither doubled nor withdrawn rows remain.
 * ``account_daily/trade_day=<day>``: the account-day table, one folder per day. A step
   rewrites exactly the days that its rows touch, now or before it was rerun.
 * ``report/trade_day=<day>``: the fund report, one row per day. Each day's totals come from
@@ -16,9 +15,9 @@ The state lives in one folder of the shared file system:
   restart skips steps whose rows are unchanged and redoes all others. Days that the deltas have
   and a table lacks are restored.
 
-Steps run in ascending file-day order. Each one reads only its own file day's rows and is
-stored on its own; several may run at a time, and the account-days and the report are brought
-up to date after each such group.
+Steps run in ascending file-day order. One Spark job reduces a whole group of file days, each
+from its own rows alone, and replaces their folders by a dynamic partition overwrite. The
+account-days and the report are brought up to date after each group.
 
 Stored day tables carry a ``present`` flag: every rewritten day gets one marker row with
 ``present = false``, so a day whose rows all disappear is still overwritten (Parquet
@@ -31,7 +30,6 @@ import datetime as dt
 import os
 import time
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,17 +216,19 @@ class DeltaStore:
         frame.coalesce(1).write.mode("append").parquet(self._p("log"))
 
     # -- deltas ------------------------------------------------------------------------
-    def write_step(self, step: int, positions: DataFrame, balances: DataFrame, pnl: DataFrame) -> None:
-        """Replace what ``step`` contributes by the given rows of the three feeds."""
-        self.write_deltas(step, reduce_deltas(feed_deltas(self.plan, positions, balances, pnl)))
+    def write_deltas(self, steps: Iterable[int], deltas: DataFrame) -> None:
+        """Replace what ``steps`` contribute by the reduced ``deltas``, which hold no other steps.
 
-    def write_deltas(self, step: int, deltas: DataFrame) -> None:
-        """Replace the reduced deltas of ``step``, split by day and account."""
-        rows = deltas.drop(STEP).repartition(*K)
-        rows.write.mode("overwrite").partitionBy("trade_day").parquet(os.path.join(self._p("deltas"), f"{STEP}={step}"))
+        Each step also gets a row of its own kind, so that a step left without rows is replaced too.
+        """
+        own = self.spark.createDataFrame([(s,) for s in steps], f"{STEP} BIGINT")
+        rows = deltas.unionByName(_as_deltas(own, "step"))
+        # Small steps share a task, and a large one is split.
+        rows = rows.hint("rebalance", STEP).sortWithinPartitions(STEP, "trade_day")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STEP).parquet(self._p("deltas"))
 
     def deltas(self) -> DataFrame | None:
-        """All stored deltas, with their step and day as partitions."""
+        """All stored deltas, partitioned by step."""
         return read_stored(self.spark, self._p("deltas"), DELTA_SCHEMA)
 
     def step_days(self, steps: list[int]) -> dict[int, list[dt.date]]:
@@ -323,13 +323,13 @@ def row_marks(rows: DataFrame, by: str) -> dict[int, int]:
     return {r["key"]: r["mark"] ^ r["n"] for r in sums.collect()}
 
 
-def run_by_file_day(store: DeltaStore, file_days: list[int], stop_after: int | None = None, at_once: int = 8) -> int:
+def run_by_file_day(store: DeltaStore, file_days: list[int], stop_after: int | None = None, at_once: int = 500) -> int:
     """Process the file days whose rows are new or changed, in ascending order; returns their number.
 
-    Each step reads only its file day's rows of the three feeds (a pushed-down filter on
-    ``file_tdate``). Up to ``at_once`` steps run side by side. A file day that is no longer
-    asked for is emptied. ``stop_after`` ends the run after that many steps (a controlled
-    stop; rerunning resumes at the next step).
+    Up to ``at_once`` file days are reduced in one job, which reads only their rows of the
+    three feeds (a pushed-down filter on ``file_tdate``). A file day that is no longer asked for is
+    emptied. ``stop_after`` ends the run after that many file days (a controlled stop;
+    rerunning resumes at the next one).
     """
     tables = store.plan.tables
     feeds = [tables.feed(f) for f in ("positions", "balances", "daily_pnl")]
@@ -340,17 +340,10 @@ def run_by_file_day(store: DeltaStore, file_days: list[int], stop_after: int | N
     pending = sorted(day for day, mark in wanted.items() if day not in done or done[day][0] != mark)
     if stop_after is not None:
         pending = pending[: max(stop_after, 0)]
-
-    def write(day: int) -> None:
-        own = F.col("file_tdate") == day if wanted[day] else F.lit(False)
-        store.write_step(day, *(feed.filter(own) for feed in feeds))
-
-    # Account-days and report are restated once for several rounds of steps.
-    size = 4 * max(at_once, 1)
-    for start in range(0, len(pending), size):
-        group = pending[start : start + size]
-        with ThreadPoolExecutor(max(at_once, 1)) as pool:
-            list(pool.map(write, group))
+    for start in range(0, len(pending), max(at_once, 1)):
+        group = pending[start : start + max(at_once, 1)]
+        own = F.col("file_tdate").isin([day for day in group if wanted[day]])
+        store.write_deltas(group, reduce_deltas(feed_deltas(store.plan, *(feed.filter(own) for feed in feeds))))
         store.finish({day: wanted[day] for day in group})
     store.restore_missing_days()
     return len(pending)

@@ -68,7 +68,7 @@ def start_account_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(STEP, F.lit(batch_id).cast("long")).persist()
         try:
-            store.write_deltas(batch_id, reduce_deltas(batch))
+            store.write_deltas([batch_id], reduce_deltas(batch))
             store.finish({batch_id: 0})
         finally:
             batch.unpersist()
