@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundrisk.functions import nan_to_null
 from fundrisk.jobs.core import fund_report
-from fundrisk.operators import market_risk
+from fundrisk.operators import factors, lots, market_risk
+from fundrisk.operators.positions import position_lots
+from fundrisk.plans.fund_report import FundReport
+from fundrisk.sources.tables import typed_contracts
 
 
 def continuous_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +47,46 @@ def liquidity_profile(spark: SparkSession, root: str, horizons: tuple[int, ...]
     """How much of the fund's gross exposure could be closed within each horizon, per day."""
     plan = fund_report(spark, root)
     return market_risk.liquidity_profile(plan.valued_positions, plan.tables.bars, horizons)
+
+
+def _account_lots(plan: FundReport) -> DataFrame:
+    return position_lots(plan.scan("positions"), plan.cfg)
+
+
+def fifo_realised_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of every closed position, matching the lots closed with those opened first."""
+    plan = fund_report(spark, root)
+    return lots.fifo_profit(_account_lots(plan), typed_contracts(plan.tables.contracts), plan.bars)
+
+
+def roll_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What moving positions from expiring contracts to the next ones cost the fund."""
+    plan = fund_report(spark, root)
+    contracts = plan.tables.contracts.select("code", nan_to_null(F.col("multiple")).alias("multiple"), "expire_day")
+    return lots.roll_cost(_account_lots(plan), contracts, plan.bars)
+
+
+def position_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each holding as periods of unchanged lots (``lots.holdings_on`` looks dates up in them)."""
+    return lots.position_periods(_account_lots(fund_report(spark, root)))
+
+
+def weighted_volatility(spark: SparkSession, root: str, decay: float = 0.94) -> DataFrame:
+    """Each product family's daily volatility, in which recent days weigh most."""
+    return factors.weighted_volatility(continuous_prices(spark, root), decay)
+
+
+def product_risk_factors(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The few common factors behind the returns of all product families."""
+    return factors.risk_factors(continuous_prices(spark, root), k)
+
+
+def minimum_variance_hedge(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each stock-index future to hold so that the fund's daily profit varies least."""
+    plan = fund_report(spark, root)
+    return factors.minimum_variance_hedge(plan.nav_curve, continuous_prices(spark, root), plan.cfg.index_products)
+
+
+def similar_accounts(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of accounts that hold nearly the same positions on a day."""
+    return factors.similar_accounts(fund_report(spark, root).valued_positions, threshold)
