@@ -8,7 +8,9 @@ batch id with an overwrite, so a restarted query neither loses nor repeats a fil
 """
 
 from fundrisk.streaming.account_days import streaming_account_daily, streaming_fund_report
+from fundrisk.streaming.late_rows import streaming_late_rows
+from fundrisk.streaming.margin_alerts import streaming_margin_alerts
 from fundrisk.streaming.monitor import streaming_feed_monitor
 from fundrisk.streaming.sources import feed_stream
 
-__all__ = ["feed_stream", "streaming_account_daily", "streaming_feed_monitor", "streaming_fund_report"]
+__all__ = ["feed_stream", "streaming_account_daily", "streaming_feed_monitor", "streaming_fund_report", "streaming_late_rows", "streaming_margin_alerts"]

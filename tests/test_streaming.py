@@ -3,14 +3,16 @@ restart from the same checkpoint with more files landed in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundrisk.jobs import core, ingest
+from fundrisk.jobs import core, ingest, risk
 from fundrisk.sources.tables import FEEDS, table_path
-from fundrisk.streaming import account_days, monitor
+from fundrisk.streaming import account_days, late_rows, margin_alerts, monitor
 from tests.compare import rows_match
 
 SPLIT = 20180601
@@ -61,3 +63,42 @@ def test_monitor_counts_add_up_to_quarantine(spark, root, tmp_path):
     assert counts.groupBy("feed", "file_tdate", "reason").count().filter("count > 1").count() == 0
     totals = counts.groupBy("feed", "reason").agg(F.sum("rows").alias("rows"))
     assert _same(totals, ingest.quarantine_feed_rows(spark, root), ["feed", "reason", "rows"]) is None
+
+
+def test_alert_once_per_run_of_short_days(spark):
+    days = [dt.date(2018, 1, d) for d in range(1, 11)]
+    calendar = spark.createDataFrame([(d,) for d in days], "trade_day DATE")
+    short = {"A": (0, 1, 2, 3, 5, 6, 7), "B": (0, 1, 3, 4), "C": (7, 8, 9)}
+    calls = [(days[k], pid, float(k)) for pid, own in short.items() for k in own] + [(dt.date(2017, 1, 1), "C", 9.0)]
+    found = margin_alerts.margin_alerts(spark.createDataFrame(calls, "trade_day DATE, pid STRING, shortfall DOUBLE"), calendar, 3)
+    assert {tuple(r) for r in found.collect()} == {("A", days[0], days[2], 2.0), ("A", days[5], days[7], 7.0), ("C", days[7], days[9], 9.0)}
+
+
+def test_alerts_after_late_files_and_a_restart_equal_the_batch_job(spark, root, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    odd_days = F.col("file_tdate") % 2 == 1
+    folders = _land(spark, root, landing, odd_days)
+    margin_alerts.streaming_margin_alerts(spark, root, folders, state_dir=state)
+    _land(spark, root, landing, ~odd_days)
+    found = margin_alerts.streaming_margin_alerts(spark, root, folders, state_dir=state)
+    expected = margin_alerts.margin_alerts(risk.margin_call_days(spark, root), core.select_report_days(spark, root))
+    assert _same(found, expected, expected.columns) is None
+
+
+def test_late_rows_count_once(spark, root, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    folders = _land(spark, root, landing, F.col("file_tdate") > SPLIT)
+    late_rows.streaming_late_rows(spark, folders, state_dir=state)
+    _land(spark, root, landing, F.col("file_tdate") <= SPLIT)
+    found = {tuple(r) for r in late_rows.streaming_late_rows(spark, folders, state_dir=state).collect()}
+    expected = defaultdict(list)
+    for feed in FEEDS:
+        rows = spark.read.parquet(table_path(root, feed))
+        first = {}
+        for r in rows.withColumn("day", late_rows.typed_day(rows)).collect():
+            values = repr(tuple(v for k, v in r.asDict().items() if k != "file_tdate"))
+            first[r.day, values] = min(r.file_tdate, first.get((r.day, values), r.file_tdate))
+        for (day, _), file_day in first.items():
+            if day and (dt.datetime.strptime(str(file_day), "%Y%m%d").date() - day).days > 2:
+                expected[feed, day].append(file_day)
+    assert found == {(*key, len(days), max(days)) for key, days in expected.items()}
