@@ -1,10 +1,10 @@
 """Score documents by the cross-entropy difference of two n-gram models.
 
 A target model is learnt from all good documents, a background model from the whole corpus.
-Both are bigram models over the same vocabulary and the same bigrams with the same smoothing,
-so that a document's difference in loss per token shows how much more it is like the target
-than like the corpus at large. Words and bigrams that are too rare for a count of their own
-share what probability each model has left over.
+Both are bigram models over one vocabulary with the same smoothing, so that a document's
+difference in loss per token shows how much more it is like the target than like the corpus at
+large. Every word and every pair of words counts, in one of a fixed number of slots that both
+models share: the models stay equally large however varied the corpus is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,121 +21,79 @@ from pyspark.sql import functions as F
 from fundrisk.llm.storage import broadcast_up_to, settle
 from fundrisk.llm.words import WordTable, plain_words, text_slices
 
-#: Counts in the corpus and in the target: of a word or bigram, and of how often it ends a text.
-_COUNTS = ("n", "n_target", "last", "last_target")
-#: Text whose words are counted or scored at a time, and bigrams whose counts the driver reads at a time.
+#: Text that is counted or scored at a time, and slots whose counts the driver reads at a time.
 COUNTED_BYTES = 2 << 20
-BIGRAMS_AT_ONCE = 1_000_000
+SLOTS_AT_ONCE = 1 << 20
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Hashes of the words that have a number of their own; all other words share the number after them."""
+class Slots:
+    """Where words and pairs are counted: ``2 ** word_bits`` slots for words, as many for words that
+    another one follows, and ``2 ** pair_bits`` for pairs of words."""
 
-    words: pd.Index
+    word_bits: int = 20
+    pair_bits: int = 23
 
-    def __len__(self) -> int:
-        return len(self.words) + 1
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        found = self.words.get_indexer(_hashes(words))
-        return np.where(found < 0, len(self.words), found)
+    @property
+    def words(self) -> int:
+        return 1 << self.word_bits
 
-    def tokens(self, table: WordTable, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, bigram keys (-1 for a text's first word) and text sizes."""
-        words, sizes = table.look_up([plain_words(t) for t in texts])
-        keys = np.full(len(words), -1, np.int64)
-        keys[1:] = words[:-1] * len(self) + words[1:]
-        keys[(np.cumsum(sizes) - sizes)[sizes > 0]] = -1
-        return words, keys, sizes
+    @property
+    def pairs(self) -> int:
+        return 1 << self.pair_bits
 
+    def __len__(self) -> int:
+        return 2 * self.words + self.pairs
 
-def _sums(keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
-    """The distinct keys and the sum of each of the counts for them."""
-    found, place = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(place, c, len(found)).astype(np.int64) for c in counts]
-    return pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["key", *_COUNTS[: len(sums)]])
+    def of(self, table: WordTable, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word slots, which words follow another one in their text, the slots of these pairs, and text sizes."""
+        hashes, sizes = table.look_up([plain_words(t) for t in texts])
+        follows = np.ones(len(hashes), bool)
+        follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+        at = np.flatnonzero(follows)
+        mixed = hashes[at - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[at]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        pairs = (mixed >> np.uint64(64 - self.pair_bits)).astype(np.int64)
+        return (hashes >> np.uint64(64 - self.word_bits)).astype(np.int64), follows, pairs, sizes
 
 
-def _count_words(docs: DataFrame, least: int) -> tuple[Vocabulary, np.ndarray]:
-    """Words that occur at least ``least`` times in ``docs(text, good)``, and a row of counts for each and for all others."""
+def _count(docs: DataFrame, slots: Slots) -> np.ndarray:
+    """Counts of all slots in ``docs(text, good)``: a row for all documents and one for the good ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(_hashes)
         for part, texts in text_slices(batches, most=COUNTED_BYTES):
-            words, sizes = table.look_up([plain_words(t) for t in texts])
+            words, follows, pairs, sizes = slots.of(table, texts)
             good = np.repeat(part.column("good").to_numpy(zero_copy_only=False), sizes)
-            last = np.zeros(len(words), bool)
-            last[np.cumsum(sizes)[sizes > 0] - 1] = True
-            yield _sums(words, np.ones(len(words)), good, last, last & good)
-
-    schema = "key long, " + ", ".join(f"{c} long" for c in _COUNTS)
-    summed = [F.sum(c).alias(c) for c in _COUNTS]
-    own = docs.mapInArrow(count, schema).groupBy("key").agg(*summed)
-    found = own.groupBy(F.when(F.col("n") >= least, F.col("key")).alias("key")).agg(*summed).toArrow()
-    keys = found.column("key")
-    counts = np.stack([found.column(c).to_numpy() for c in _COUNTS], axis=1)
-    listed = keys.is_valid().to_numpy()
-    names = keys.drop_null().to_numpy()
-    order = np.argsort(names)
-    return Vocabulary(pd.Index(names[order])), np.vstack([counts[listed][order], counts[~listed].sum(axis=0)])
-
-
-def _count_bigrams(docs: DataFrame, vocabulary: Vocabulary, least: int) -> DataFrame:
-    """``key, n, n_target`` of the bigrams that occur at least ``least`` times in ``docs(text, good)``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(vocabulary.numbers)
-        for part, texts in text_slices(batches, most=COUNTED_BYTES):
-            _, keys, sizes = vocabulary.tokens(table, texts)
-            good = np.repeat(part.column("good").to_numpy(zero_copy_only=False), sizes)
-            inside = keys >= 0
-            yield _sums(keys[inside], np.ones(int(inside.sum())), good[inside])
-
-    own = docs.mapInArrow(count, "key long, n long, n_target long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    return settle(own.filter(F.col("n") >= least))
-
-
-def _in_order(bigrams: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys and both counts in portions with rising keys, so that the driver holds few counts at once."""
-    portions = -(-bigrams.count() // BIGRAMS_AT_ONCE)
-    ends = [size * size * k // portions for k in range(portions + 1)] if portions else []
-    for start, end in zip(ends, ends[1:], strict=False):
-        found = bigrams.filter((F.col("key") >= start) & (F.col("key") < end)).toArrow()
-        keys, *counts = (found.column(c).to_numpy() for c in ("key", "n", "n_target"))
-        order = np.argsort(keys)
-        yield keys[order], counts[0][order], counts[1][order]
-
-
-class BigramModel:
-    """Loss of each word alone, of each listed bigram, and the extra loss of an unlisted one by its first word.
-
-    Learnt from how often each word occurs and how often it is followed by another, then from
-    portions of the listed bigrams. After each word, the chances of all words add up to 1.
-    """
-
-    def __init__(self, words: np.ndarray, followed: np.ndarray, smoothing: float):
-        self._chances = (words + 1) / (words.sum() + len(words))
-        self._held, self._smoothing = followed + smoothing, smoothing
-        self._rest, self._others = followed.astype(float), np.ones(len(words))
-        self._listed: list[np.ndarray] = []
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        before, after = keys // len(self._held), keys % len(self._held)
-        chances = self._chances[after]
-        self._listed.append(-np.log((counts + self._smoothing * chances) / self._held[before]).astype(np.float32))
-        self._rest -= np.bincount(before, counts, len(self._held))
-        self._others -= np.bincount(before, chances, len(self._held))
-
-    def losses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # What the listed bigrams leave over is shared by the other second words, by their own chances.
-        others = np.maximum(self._others, self._chances.min())
-        unlisted = -np.log((self._rest + self._smoothing * others) / (others * self._held))
-        return -np.log(self._chances), np.concatenate([np.empty(0, np.float32), *self._listed]), unlisted
+            before = words[np.flatnonzero(follows) - 1]
+            keys = np.concatenate([words, slots.words + before, 2 * slots.words + pairs])
+            found, place = np.unique(keys, return_inverse=True)
+            counts = np.bincount(place, minlength=len(found)), np.bincount(place, np.concatenate([good, good[follows], good[follows]]), len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (found, *counts)], ["slot", "n", "n_good"])
+
+    sums = docs.mapInArrow(count, "slot long, n long, n_good long").groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good"))
+    sums = settle(sums)
+    counts = np.zeros((2, len(slots)), np.float32)
+    for start in range(0, len(slots), SLOTS_AT_ONCE):
+        found = sums.filter(F.col("slot").between(start, start + SLOTS_AT_ONCE - 1)).toArrow()
+        at = found.column("slot").to_numpy()
+        counts[0, at], counts[1, at] = found.column("n").to_numpy(), found.column("n_good").to_numpy()
+    return counts
+
+
+def _losses(counts: np.ndarray, total: float, vocabulary: int, slots: Slots, words: np.ndarray, follows: np.ndarray, pairs: np.ndarray, smoothing: float) -> np.ndarray:
+    """The loss of every word, given the word before it, in a model of ``total`` words, ``vocabulary`` of them different."""
+    chances = (counts[words].astype(float) + 1) / (total + vocabulary)
+    before = counts[slots.words + words[np.flatnonzero(follows) - 1]].astype(float)
+    joint = counts[2 * slots.words + pairs].astype(float)
+    # Other pairs share the slot; their expected part is taken off.
+    joint = np.clip(joint - (total - joint) / (slots.pairs - 1), 0, before)
+    chances[follows] = (joint + smoothing * chances[follows]) / (before + smoothing)
+    return -np.log(chances)
 
 
 def score_documents(
@@ -144,47 +101,41 @@ def score_documents(
     target_ids: DataFrame,
     smoothing: float = 2.0,
     least: int = 2,
+    slots: Slots = Slots(),
     id_column: str = "doc_id",
 ) -> DataFrame:
     """One row for each document: ``<id>, n_words, target_loss, background_loss, score``.
 
     ``target_ids`` (one column) names the good documents; all of them make the target model.
-    Words and bigrams that occur at least ``least`` times in ``docs`` have counts of their
-    own, so the models grow with the variety of the corpus. Losses are in nats per word, and
-    ``score`` is background minus target loss: higher is more like the target. A text without
-    words (null or empty too) has null losses and score. Without target documents every known
-    word is equally unexpected to the target model. Other columns are not read.
+    Words that occur fewer than ``least`` times in ``docs`` are equally likely by themselves.
+    More ``slots`` keep more pairs of words apart and take 8 bytes each in every Python
+    worker. Losses are in nats per word, and ``score`` is background minus target loss:
+    higher is more like the target. A text without words (null or empty too) has null losses and
+    score. Without target documents every word is equally unexpected to the target model. Other
+    columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col("text"))
     named = broadcast_up_to(target_ids.select(F.col(target_ids.columns[0]).alias("named")).distinct(), 1_000_000)
     marked = rows.join(named, F.col("id") == F.col("named"), "left").select("text", F.col("named").isNotNull().alias("good"))
-    vocabulary, words = _count_words(marked, least)
-    background, target = (BigramModel(words[:, k], words[:, k] - words[:, k + 2], smoothing) for k in (0, 1))
-    portions = [np.empty(0, np.int64)]
-    for keys, n, n_target in _in_order(_count_bigrams(marked, vocabulary, least), len(vocabulary)):
-        portions.append(keys)
-        background.add(keys, n)
-        target.add(keys, n_target)
-    shared = rows.sparkSession.sparkContext.broadcast((np.concatenate(portions), target.losses(), background.losses()))
+    counts = _count(marked, slots)
+    totals = counts[:, : slots.words].sum(axis=1, dtype=float)
+    # Rare words count as one, as how often each occurs in the target is chance.
+    rare = np.flatnonzero(counts[0, : slots.words] < least)
+    vocabulary = slots.words - len(rare) + 1
+    counts[:, rare] = counts[:, rare].sum(axis=1, keepdims=True)
+    shared = rows.sparkSession.sparkContext.broadcast(counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(vocabulary.numbers)
-        keys, *models = shared.value
+        table = WordTable(_hashes)
         for part, texts in text_slices(batches, most=COUNTED_BYTES):
-            words, own, sizes = vocabulary.tokens(table, texts)
+            words, follows, pairs, sizes = slots.of(table, texts)
             filled = sizes > 0
             starts = (np.cumsum(sizes) - sizes)[filled]
-            place = np.searchsorted(keys, own)
-            listed = np.zeros(len(own), bool)
-            inside = place < len(keys)
-            listed[inside] = keys[place[inside]] == own[inside]
-            before = np.roll(words, 1)
             out = []
-            for alone, together, unlisted in models:
-                loss = alone[words] + np.where(own < 0, 0.0, unlisted[before])
-                loss[listed] = together[place[listed]]
+            for model in (1, 0):
                 means = np.full(len(texts), np.nan)
                 if len(starts):
+                    loss = _losses(shared.value[model], totals[model], vocabulary, slots, words, follows, pairs, smoothing)
                     means[filled] = np.add.reduceat(loss, starts) / sizes[filled]
                 out.append(means)
             columns = [pa.array(m, pa.float64(), mask=~filled) for m in (*out, out[1] - out[0])]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -61,25 +63,38 @@ def test_scores_prefer_the_target(spark):
         assert r.score == pytest.approx(r.background_loss - r.target_loss)
 
 
-def test_losses_are_those_of_a_smoothed_bigram_model(spark):
-    docs = spark.createDataFrame([(0, "a b a b c"), (1, "a b z")], "doc_id long, text string")
-    found = {r.doc_id: r for r in lm_scoring.score_documents(docs, docs.filter("doc_id = 0").select("doc_id"), smoothing=2.0).collect()}
-    # a and b occur more than once; c and z share one number, so that b is followed by it twice
-    alone = {"a": (3 + 1) / 11, "b": (3 + 1) / 11, "?": (2 + 1) / 11}
-    second = (3 + 2 * alone["b"]) / (3 + 2)
-    third = (2 + 2 * alone["?"]) / (3 + 2)
-    assert found[1].background_loss == pytest.approx(-np.log([alone["a"], second, third]).mean())
-
-
-def test_chances_after_each_word_add_up_to_one():
-    words, followed, keys = np.array([6, 5, 3, 2]), np.array([5, 5, 2, 1]), np.array([1, 2, 4, 11])
-    model = lm_scoring.BigramModel(words, followed, 2.0)
-    for part in (slice(0, 2), slice(2, 4)):
-        model.add(keys[part], np.array([3, 1, 2, 1])[part])
-    alone, listed, unlisted = model.losses()
-    loss = alone[None, :] + unlisted[:, None]
-    loss[keys // 4, keys % 4] = listed
-    assert np.exp(-loss).sum(axis=1) == pytest.approx(np.ones(4))
+def plain_loss(texts, text, common, smoothing=2.0):
+    """Mean loss of a text's words in a bigram model of ``texts``, with exact counts."""
+    words, pairs, before = Counter(), Counter(), Counter()
+    for own in map(str.split, texts):
+        words.update(w if w in common else None for w in own)
+        pairs.update(zip(own, own[1:], strict=False))
+        before.update(own[:-1])
+    own, losses = text.split(), []
+    for k, word in enumerate(own):
+        chance = (words[word if word in common else None] + 1) / (words.total() + len(common) + 1)
+        if k:
+            chance = (pairs[own[k - 1], word] + smoothing * chance) / (before[own[k - 1]] + smoothing)
+        losses.append(-np.log(chance))
+    return np.mean(losses)
+
+
+def test_losses_are_those_of_smoothed_bigram_models(spark):
+    texts = ["a b a b c", "a b z", "z", *(prose(i, 30 + i).lower() for i in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    common = {w for w, n in Counter(w for t in texts for w in t.split()).items() if n > 1}
+    for r in lm_scoring.score_documents(docs, docs.filter("doc_id % 3 = 0").select("doc_id")).collect():
+        assert r.background_loss == pytest.approx(plain_loss(texts, texts[r.doc_id], common), rel=0.01)
+        assert r.target_loss == pytest.approx(plain_loss(texts[::3], texts[r.doc_id], common), rel=0.01)
+
+
+def test_few_slots_rank_documents_nearly_alike(spark):
+    """Pairs that share slots blur both models alike."""
+    docs = spark.createDataFrame([(i, prose(i, 60).replace("fund", f"alpha{i % 2}") if i % 2 else prose(i, 60)) for i in range(200)], "doc_id long, text string")
+    target = docs.filter("doc_id % 2 = 1 and doc_id < 100").select("doc_id")
+    wide, narrow = ({r.doc_id: r.score for r in lm_scoring.score_documents(docs, target, slots=s).collect()} for s in (lm_scoring.Slots(), lm_scoring.Slots(16, 16)))
+    ranks = [np.argsort(np.argsort([scores[i] for i in range(200)])) for scores in (wide, narrow)]
+    assert np.corrcoef(ranks)[0, 1] > 0.95
 
 
 def test_shuffled_words_are_less_like_the_target(spark):
