@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fundrisk.llm.licences import EQUIVALENT, HEADERS, NOTICES, TEXTS, TITLES, full_texts
 from fundrisk.llm.storage import broadcast_up_to
 
-_COPYRIGHT_LINE = r"(?im)^[\W_]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$|^\W*all rights reserved\W*$"
-_TITLE_LINE = r"(?im)^\W*(?:" + "|".join(t.replace("(", r"\(").replace(")", r"\)") for t in TITLES) + r")\W*$"
+#: What may stand around a notice on its line: neither letters or digits of any script nor a line's end.
+_EDGE = r"[^\p{L}\p{N}\n]*"
+_COPYRIGHT_LINE = rf"(?im)^{_EDGE}(?:copyright\b|\(c\)|©)[^\n]*(?:\d{{4}}|\(c\)|©)[^\n]*$|^{_EDGE}all rights reserved{_EDGE}$"
+_TITLE_LINE = rf"(?im)^{_EDGE}(?:" + "|".join(t.replace("(", r"\(").replace(")", r"\)") for t in TITLES) + rf"){_EDGE}$"
 
 
 def canonical(text: Column) -> Column:

@@ -129,6 +129,14 @@ def test_long_licences_and_headers_of_source_files(spark):
     assert {(r.doc_id, r.licence, r.extent) for r in found} == {(t, t.split()[0], "document" if t.endswith("text") else "block") for t, _ in texts}
 
 
+def test_foreign_text_around_a_notice_stays(spark):
+    lines = {"ru": "Совершенно обычный текст без лицензии", "zh": "这是一段普通的文字"}
+    texts = [(name, f"{line}\n" * n + "Released under the MIT License.") for name, line in lines.items() for n in (3, 4_000)]
+    texts += [("title", "Обычный текст\nMIT License\n" + TEXTS["MIT"]), ("copyright", "Текст\nCopyright 2020 A. Nobody\n\nРаз")]
+    found = {tuple(r) for r in license_scan.find_licences(spark.createDataFrame(texts, "doc_id string, text string")).collect()}
+    assert found == {("ru", "MIT", "line", 2), ("zh", "MIT", "line", 2), ("title", "MIT", "block", 1)}
+
+
 def test_licences_of_odd_rows(spark):
     assert license_scan.find_licences(odd_documents(spark)).count() == 0
     assert license_scan.find_licences(no_documents(spark)).count() == 0
