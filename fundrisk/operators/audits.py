@@ -105,24 +105,15 @@ def unhedged_exposure_gap(account_days: DataFrame) -> DataFrame:
         ("ih", "ih_long_value", "ih_short_value", "ih_value"),
         ("ic", "ic_long_value", "ic_short_value", "ic_value"),
     ]
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(b).alias("bucket"), F.col(lo).alias("lo"), F.col(sh).alias("sh"), F.col(nt).alias("nt"))
-                for b, lo, sh, nt in buckets
-            ]
-        )
-    )
-    rows = account_days.filter(F.col("trade_day").isNotNull()).select("trade_day", stacked.alias("s")).select(
-        "trade_day", "s.*"
-    )
-    one_sided = F.col("lo").isNull() != F.col("sh").isNull()
-    out = rows.groupBy("trade_day", "bucket").agg(
-        F.sum(z("lo")).alias("fund_long"),
-        F.sum(z("sh")).alias("fund_short"),
-        F.sum(z("nt")).alias("reported_net"),
-        F.count(F.when(one_sided, 1)).alias("one_sided_accounts"),
-    )
+    # Summed per day first, so that only days are split into buckets, not account-days.
+    sums = []
+    for bucket, long, short, net in buckets:
+        one_sided = F.col(long).isNull() != F.col(short).isNull()
+        sums += [F.sum(z(long)).alias(f"{bucket}_long"), F.sum(z(short)).alias(f"{bucket}_short"), F.sum(z(net)).alias(f"{bucket}_net"), F.count_if(one_sided).alias(f"{bucket}_one_sided")]
+    days = account_days.filter(F.col("trade_day").isNotNull()).groupBy("trade_day").agg(*sums)
+    parts = {"long": "fund_long", "short": "fund_short", "net": "reported_net", "one_sided": "one_sided_accounts"}
+    rows = [F.struct(F.lit(b).alias("bucket"), *(F.col(f"{b}_{part}").alias(name) for part, name in parts.items())) for b, *_ in buckets]
+    out = days.select("trade_day", F.inline(F.array(*rows)))
     out = out.withColumn("hedged_net", F.col("fund_long") - F.col("fund_short"))
     return out.select(
         "trade_day",

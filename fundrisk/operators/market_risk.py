@@ -138,7 +138,7 @@ def liquidity_profile(valued: DataFrame, bars: DataFrame, horizons: Sequence[int
     latest = Window.partitionBy("code").orderBy("trade_day").rowsBetween(1 - days, 0)
     volumes = once.select("trade_day", "code", F.avg("volume").over(latest).alias("typical_volume"))
     rows = held.filter("lots > 0").join(volumes, ["trade_day", "code"]).withColumn("horizon_days", F.explode(F.array(*map(F.lit, horizons))))
-    closed = F.least(F.lit(1.0), F.col("horizon_days") * F.lit(part) * F.col("typical_volume") / F.col("lots"))
+    closed = F.least(F.lit(1.0), F.col("horizon_days") * F.lit(part) * z("typical_volume") / F.col("lots"))
     sums = rows.groupBy("trade_day", "horizon_days").agg(F.sum(F.col("gross") * closed).alias("closable"), F.sum("gross").alias("gross_value"))
     return sums.withColumn("share", ieee_divide("closable", "gross_value"))
 
