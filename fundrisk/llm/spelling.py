@@ -71,22 +71,23 @@ def _edited(words: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
     """
     own = words.filter(F.length("word").between(depth, 2 * depth))
     own = own.select("word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"))
-    ahead, node = own.join(edges.filter("letter != ''"), "node"), F.concat("node", "letter").alias("node")
-    following = F.substring("rest", 1, 1)
-    inserted = ahead.filter(F.col("letter") != following).select("word", node, "rest")
-    replaced = ahead.filter((following != "") & (F.col("letter") > following)).select("word", node, F.substring("rest", 2, LEVELS).alias("rest"))
-    return inserted.unionByName(replaced)
+    ahead, following = own.join(edges.filter("letter != ''"), "node"), F.substring("rest", 1, 1)
+    inserted = F.when(F.col("letter") != following, F.col("rest"))
+    replaced = F.when((following != "") & (F.col("letter") > following), F.substring("rest", 2, LEVELS))
+    return ahead.select("word", F.concat("node", "letter").alias("node"), F.explode(F.array_compact(F.array(inserted, replaced))).alias("rest"))
 
 
 def _short_pairs(words: DataFrame) -> DataFrame:
     """``a, b`` for every two of ``words(word)`` one edit apart; a pair may come twice."""
     words = words.select(F.explode(F.array(F.concat(F.lit(FORWARDS), "word"), F.concat(F.lit(BACKWARDS), F.reverse("word")))).alias("word"))
+    words = settle(words)
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
 
+    folder, edge_folder = (job_dir(words.sparkSession, f"spelling_{name}") for name in ("states", "edges"))
+
     def edges_at(depth: int) -> DataFrame:
-        return broadcast_up_to(trie_edges(words, depth), BROADCAST_EDGES)
+        return broadcast_up_to(settle_as(trie_edges(words, depth), f"{edge_folder}/depth={depth}"), BROADCAST_EDGES)
 
-    folder = job_dir(words.sparkSession, "spelling_states")
     reached, edges = None, edges_at(1)
     for depth in range(2, longest + 1):
         states = _edited(words, edges, depth - 1)
