@@ -14,7 +14,6 @@ hashes of what is left of them without one letter instead, which finds the same
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,8 +26,8 @@ from fundrisk.llm.storage import broadcast_up_to, settle, settle_as
 from fundrisk.llm.words import text_slices
 from fundrisk.session import job_dir
 
-#: Letters A to Z and the Latin-1 letters from U+00C0 on.
-WORD = r"[A-Za-zÀ-ÿ]+"
+#: Latin-1 with A to Z in lower case and a space for all but letters, which are a to z and U+00C0 to U+00FF.
+_LETTERS = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz" or c >= 0xC0 else 32 for c in bytes(range(256)).lower())
 LEVELS = 32
 #: First letter of a word in the trie: written forwards or backwards.
 FORWARDS, BACKWARDS = ">", "<"
@@ -37,19 +36,23 @@ BROADCAST_EDGES = 100_000
 _PRIMES, _BASES = (2147483629, 2147483647), (911382323, 972663749)
 
 
+def letter_runs(text: bytes) -> list[bytes]:
+    """Unbroken runs of letters of a UTF-8 text, in Latin-1, without the case of A to Z."""
+    return text.decode("utf-8", "replace").encode("latin-1", "replace").translate(_LETTERS).split()
+
+
 def count_words(docs: DataFrame, text_column: str = "text", shortest: int = 5, least: int = 3) -> DataFrame:
     """``word, n`` of all words in ``docs`` with at least ``shortest`` letters and ``least`` occurrences.
 
-    Words are unbroken runs of letters (see ``WORD``) without the case of A to Z.
+    Words are those of ``letter_runs``.
     """
-    word = re.compile(WORD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            found: Counter[str] = Counter()
+            found: Counter[bytes] = Counter()
             for text in texts:
-                found.update(word.findall(text.lower().decode("utf-8", "replace")))
-            kept = [(w, n) for w, n in found.items() if len(w) >= shortest]
+                found.update(letter_runs(text))
+            kept = [(w.decode("latin-1"), n) for w, n in found.items() if len(w) >= shortest]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col(text_column).cast("string").alias("text")).mapInArrow(count, "word string, n long")
@@ -63,18 +66,25 @@ def trie_edges(words: DataFrame, depth: int) -> DataFrame:
 
 
 def _edited(words: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    """``word, node, rest`` after an edit behind the first ``depth`` letters, for words of which that is half or more.
+    """States after an edit behind the first ``depth`` letters, for words of which that is half or more.
 
     Another letter comes in between (other than the word's next one, as that is found one
     letter later) or a greater letter instead of the next one. Left-out and lesser letters are
-    the same pairs seen from the other word.
+    the same pairs seen from the other word. ``edges`` leave nodes of ``depth + 1`` letters: the new letter
+    and the word's letter after it are looked up at once, since few new letters lead on.
     """
-    own = words.filter(F.length("word").between(depth, 2 * depth))
-    own = own.select("word", F.substring("word", 1, depth).alias("node"), F.substring("word", depth + 1, LEVELS).alias("rest"))
-    ahead, following = own.join(edges.filter("letter != ''"), "node"), F.substring("rest", 1, 1)
-    inserted = F.when(F.col("letter") != following, F.col("rest"))
-    replaced = F.when((following != "") & (F.col("letter") > following), F.substring("rest", 2, LEVELS))
-    return ahead.select("word", F.concat("node", "letter").alias("node"), F.explode(F.array_compact(F.array(inserted, replaced))).alias("rest"))
+    own, following = words.filter(F.length("word").between(depth, 2 * depth)), F.substring("word", depth + 1, 1)
+    inserted = F.struct(F.lit(True).alias("inserted"), F.substring("word", depth + 1, LEVELS).alias("rest"))
+    replaced = F.when(following != "", F.struct(F.lit(False).alias("inserted"), F.substring("word", depth + 2, LEVELS).alias("rest")))
+    own = own.select("word", F.substring("word", 1, depth).alias("before"), following.alias("following"), F.inline(F.array_compact(F.array(inserted, replaced))))
+    ahead = edges.select("node", "letter", F.substring("node", 1, depth).alias("before"), F.substring("node", depth + 1, 1).alias("new"))
+    met = own.withColumn("letter", F.substring("rest", 1, 1)).join(ahead, ["before", "letter"])
+    return _next(met.filter((F.col("new") > F.col("following")) | F.col("inserted") & (F.col("new") < F.col("following"))))
+
+
+def _next(matched: DataFrame) -> DataFrame:
+    """``word, node, rest, found`` one letter on, from states joined with the edges that they take."""
+    return matched.select("word", F.concat("node", "letter").alias("node"), F.substring("rest", 2, LEVELS).alias("rest"), (F.col("rest") == "").alias("found"))
 
 
 def _short_pairs(words: DataFrame) -> DataFrame:
@@ -88,14 +98,12 @@ def _short_pairs(words: DataFrame) -> DataFrame:
     def edges_at(depth: int) -> DataFrame:
         return broadcast_up_to(settle_as(trie_edges(words, depth), f"{edge_folder}/depth={depth}"), BROADCAST_EDGES)
 
-    reached, edges = None, edges_at(1)
+    reached = None
     for depth in range(2, longest + 1):
-        states = _edited(words, edges, depth - 1)
-        if reached is not None:
-            states = states.unionByName(reached)
         edges = edges_at(depth)
-        matched = states.withColumn("letter", F.substring("rest", 1, 1)).join(edges, ["node", "letter"])
-        further = matched.select("word", F.concat("node", "letter").alias("node"), F.substring("rest", 2, LEVELS).alias("rest"), (F.col("rest") == "").alias("found"))
+        further = _edited(words, edges, depth - 1)
+        if reached is not None:
+            further = further.unionByName(_next(reached.withColumn("letter", F.substring("rest", 1, 1)).join(edges, ["node", "letter"])))
         level = settle_as(further, f"{folder}/depth={depth}")
         reached = level.filter("not found").drop("found")
     if reached is None:
