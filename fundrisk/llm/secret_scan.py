@@ -9,6 +9,7 @@ per character is high. Everything runs as SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ PATTERNS = {
 TOKEN = r"()([A-Za-z0-9+/_=-]{20,})"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
+#: Matches whose places are summed up at a time, as each step of a sum copies the matches before it.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
 def _matches(text: Column, pattern: str, least: int) -> Column:
-    """Non-overlapping matches from the left, as ``array<struct<start, end, value>>``.
+    """Non-overlapping matches from the left, in blocks of ``array<struct<start, end, value>>``; no block is empty.
 
     ``pattern`` has two groups, what leads to the value and the value. Each match is taken
     with the gap before it, so that positions are sums of lengths.
@@ -40,41 +49,56 @@ def _matches(text: Column, pattern: str, least: int) -> Column:
             F.regexp_extract(p, final, 3).alias("value"),
         ),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start: bigint, end: bigint, value: string>>").alias("found"))
-    walked = F.aggregate(
-        parts,
-        start,
-        lambda s, p: F.struct(
-            (s["at"] + p["size"]).alias("at"),
-            F.when(
-                F.length(p["value"]) >= least,
-                F.concat(s["found"], F.array(F.struct((s["at"] + p["gap"]).alias("start"), (s["at"] + p["size"]).alias("end"), p["value"].alias("value")))),
-            ).otherwise(s["found"]).alias("found"),
-        ),
-    )
-    return walked["found"]
+    match = "struct<start: bigint, end: bigint, value: string>"
+    nothing = lambda of: F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{of}>").alias("found"))
+
+    def walk(block: Column) -> Column:
+        """Length of a block's text, and its matches placed from the block's start."""
+        return F.aggregate(
+            block,
+            nothing(match),
+            lambda s, p: F.struct(
+                (s["at"] + p["size"]).alias("at"),
+                F.when(
+                    F.length(p["value"]) >= least,
+                    F.concat(s["found"], F.array(F.struct((s["at"] + p["gap"]).alias("start"), (s["at"] + p["size"]).alias("end"), p["value"].alias("value")))),
+                ).otherwise(s["found"]).alias("found"),
+            ),
+        )
+
+    def place(s: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda m: F.struct((m["start"] + s["at"]).alias("start"), (m["end"] + s["at"]).alias("end"), m["value"].alias("value")))
+        return F.struct((s["at"] + block["at"]).alias("at"), F.concat(s["found"], F.array(moved)).alias("found"))
+
+    blocks = _with(parts, lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / BLOCK).cast("int")), lambda k: walk(F.slice(p, k * BLOCK + 1, F.lit(BLOCK)))))
+    return F.filter(F.aggregate(blocks, nothing(f"array<{match}>"), place)["found"], lambda b: F.size(b) > 0)
 
 
 def _pairs(token: Column) -> Column:
     """Position in the model of each character and the one before it."""
-    size = len(ALPHABET)
-    place = lambda at: F.position(F.substring(token, at, F.lit(1)), F.lit(ALPHABET)) - 1
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: place(i) * size + place(i + 1))
+    places = F.transform(F.split(token, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+    return _with(places, lambda p: F.zip_with(F.slice(p, F.lit(1), F.size(p) - 1), F.slice(p, F.lit(2), F.size(p) - 1), lambda a, b: a * len(ALPHABET) + b))
 
 
-def train_token_model(docs: DataFrame, documents: int = 20_000, text_column: str = "text", id_column: str = "doc_id") -> list[float]:
+def train_token_model(
+    docs: DataFrame,
+    documents: int = 20_000,
+    text_column: str = "text",
+    id_column: str = "doc_id",
+    identifiers: int = 20,
+) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of characters of ``ALPHABET``.
 
     Labels come from the texts: values that ``PATTERNS`` catch are random strings, and words
-    of letters are ordinary identifiers. About ``documents`` documents are read, chosen by a
-    hash of their ids. Only counts of character pairs reach the driver.
+    of letters are ordinary identifiers, of which the first ``identifiers`` of each text count.
+    About ``documents`` documents are read, chosen by a hash of their ids. Only counts of character pairs reach the driver.
     """
     total = docs.count()
     chosen = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id")).filter(
         F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < F.lit(documents / max(1, total) * 1_000_003)
     )
-    random = F.transform(F.concat(*(_matches(F.col("text"), p, n) for p, n in PATTERNS.values())), lambda m: m["value"])
-    ordinary = F.slice(F.regexp_extract_all("text", F.lit("[A-Za-z_]{6,}"), F.lit(0)), 1, 20)
+    random = F.transform(F.flatten(F.concat(*(_matches(F.col("text"), p, n) for p, n in PATTERNS.values()))), lambda m: m["value"])
+    ordinary = F.slice(F.regexp_extract_all("text", F.lit("[A-Za-z_]{6,}"), F.lit(0)), 1, identifiers)
     labelled = chosen.select(F.explode(F.array(F.struct(F.lit(True).alias("random"), random.alias("tokens")), F.struct(F.lit(False).alias("random"), ordinary.alias("tokens")))).alias("x"))
     tokens = labelled.select("x.random", F.explode("x.tokens").alias("token"))
     tokens = tokens.select("random", F.translate("token", ".", "_").alias("token")).filter("length(token) > 1")
@@ -90,8 +114,7 @@ def train_token_model(docs: DataFrame, documents: int = 20_000, text_column: str
 def randomness(token: Column, model: list[float]) -> Column:
     """Mean log-likelihood ratio of a token's character pairs; above 0 it looks random."""
     ratios = F.array(*map(F.lit, model))
-    pairs = _pairs(token)
-    return F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.element_at(ratios, p + 1)) / F.size(pairs)
+    return F.aggregate(_pairs(token), F.lit(0.0), lambda s, p: s + F.element_at(ratios, p + 1)) / (F.length(token) - 1)
 
 
 def find_secrets(docs: DataFrame, model: list[float], threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -106,10 +129,15 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 0.5, id
     def labelled(matches: Column, rank: int, kind: str) -> Column:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    spans = [labelled(_matches(text, pattern, least), k, kind) for k, (kind, (pattern, least)) in enumerate(PATTERNS.items())]
-    rows = docs.select(F.col(id_column).alias("id"), F.concat(*spans).alias("sure"), _matches(text, TOKEN, 20).alias("tokens"))
-    apart = lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    def blocks(rank: int, kind: str) -> Column:
+        return F.transform(_matches(text, *PATTERNS[kind]), lambda b: labelled(b, rank, kind))
+
+    spans = [blocks(rank, kind) for rank, kind in enumerate(PATTERNS)]
+    rows = docs.select(F.col(id_column).alias("id"), F.concat(*spans).alias("sure"), F.flatten(_matches(text, TOKEN, 20)).alias("tokens"))
+    meets = lambda m, first, last: (first["start"] < m["end"]) & (m["start"] < last["end"])
+    apart = lambda m: ~F.exists("sure", lambda b: meets(m, b[0], F.element_at(b, -1)) & F.exists(b, lambda s: meets(m, s, s)))
     mixed = lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")
     extra = F.filter("tokens", lambda m: apart(m) & mixed(m) & (randomness(m["value"], model) > threshold))
-    found = F.transform(F.array_sort(F.concat("sure", labelled(extra, len(PATTERNS), "random"))), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    every = F.array_sort(F.concat(F.flatten("sure"), labelled(extra, len(PATTERNS), "random")))
+    found = F.transform(every, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return rows.select(F.col("id").alias(id_column), found.alias("spans"))
