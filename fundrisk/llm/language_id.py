@@ -21,8 +21,9 @@ from fundrisk.llm.words import WordTable, text_slices
 
 UNDETERMINED = "und"
 START = "▁"
-#: Longer words are cut every so many characters, which bounds the forward pass.
-LONGEST_WORD = 24
+#: Characters of text split into words at a time, and cells of the forward pass held at a time.
+SCORED_CHARS = 1 << 21
+CELLS = 1 << 20
 _STEP = np.uint64(0x100000001B3)
 
 
@@ -44,15 +45,23 @@ def _hash(codes: np.ndarray) -> np.ndarray:
 
 
 def _split(text: str) -> list[str]:
-    words = [START + w for w in text.lower().split()]
-    if max(map(len, words), default=0) <= LONGEST_WORD:
-        return words
-    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+    return [START + w for w in text.lower().split()]
+
+
+def _slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """Runs of texts with up to ``SCORED_CHARS`` characters each; a longer text alone."""
+    ends = np.cumsum([len(t) if t else 0 for t in texts])
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SCORED_CHARS, "right")))
+        yield texts.iloc[start:stop]
+        start = stop
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities: ``keys`` are sorted piece hashes, ``chances`` has a row for each and a last row of zeros."""
+    """Piece probabilities: ``keys`` are sorted piece hashes, ``chances`` has a row for each."""
 
     languages: tuple[str, ...]
     keys: np.ndarray
@@ -61,26 +70,62 @@ class LanguageModel:
     unknown: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word (a row) in each language (a column)."""
+        """Log probability of each word (a row) in each language (a column).
+
+        Words of about the same length go together; none is cut, however long.
+        """
         scores = np.zeros((len(words), len(self.languages)))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        for size in np.unique(sizes):
-            rows = np.nonzero(sizes == size)[0]
-            codes = _codes([words[i] for i in rows], int(size)).astype(np.uint64) + np.uint64(1)
-            forward = np.zeros((int(size) + 1, len(rows), len(self.languages)))
-            forward[0] = 1.0
-            for start in range(size):
-                value = np.zeros(len(rows), np.uint64)
-                for end in range(start, min(size, start + self.longest)):
-                    value = (value + codes[:, end]) * _STEP
-                    at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-                    hit = np.nonzero(self.keys[at] == value)[0]
-                    forward[end + 1, hit] += forward[start, hit] * self.chances[at[hit]]
+        step = 1 << np.maximum(np.frexp(sizes)[1] - 4, 0).astype(np.int64)
+        widths = -(-sizes // step) * step
+        for width in np.unique(widths):
+            alike = np.nonzero(widths == width)[0]
+            at_once = max(64, CELLS // (self.longest * len(self.languages) * int(width)))
+            for start in range(0, len(alike), at_once):
+                rows = alike[start : start + at_once]
+                codes = _codes([words[i] for i in rows], int(width)).astype(np.uint64) + np.uint64(1)
+                scores[rows] = self._forward(codes, sizes[rows])
+        return scores
+
+    def _forward(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The forward pass over words padded to one width: only the last ``longest`` places are kept, scaled to stay above zero."""
+        n, width = codes.shape
+        recent = np.zeros((n, self.longest, len(self.languages)))
+        recent[:, -1] = 1.0
+        scale = np.zeros((n, len(self.languages)))
+        scores = np.zeros_like(scale)
+        block = max(1, CELLS // recent.size)
+        for start in range(0, width, block):
+            chances = self._pieces(codes, start, min(width, start + block))
+            for end, chance in enumerate(chances, start + 1):
                 # any single character can stand alone, in every language alike
-                forward[start + 1] += forward[start] * self.unknown
-            scores[rows] = np.log(forward[-1])
+                now = np.einsum("nkl,nkl->nl", recent, chance) + recent[:, -1] * self.unknown
+                done = sizes == end
+                if done.any():
+                    scores[done] = np.log(now[done]) + scale[done]
+                recent = np.concatenate([recent[:, 1:], now[:, None]], axis=1)
+                if end % 8 == 0:
+                    top = recent.max(axis=1)
+                    top[top == 0] = 1.0
+                    recent /= top[:, None]
+                    scale += np.log(top)
         return scores
 
+    def _pieces(self, codes: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Chances of the pieces that end at each place from ``start`` to ``stop``, by word and length (longest first)."""
+        chances = np.zeros((stop - start, len(codes), self.longest, len(self.languages)))
+        low = max(0, start - self.longest + 1)
+        value = np.zeros((len(codes), stop - low + 1), np.uint64)
+        for size in range(1, min(self.longest, stop - low) + 1):
+            value = (value[:, :-1] + codes[:, low + size - 1 : stop]) * _STEP
+            at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
+            row, first = np.nonzero(self.keys[at] == value)
+            end = low + first + size - 1 - start
+            held = end >= 0
+            row, first, end = row[held], first[held], end[held]
+            chances[end, row, self.longest - size] = self.chances[at[row, first]]
+        return chances
+
     def predictor(self) -> Callable[[Column], Column]:
         """A column function: text to ``struct<lang, score>``; ``score`` is the language's posterior."""
         model = self
@@ -91,8 +136,7 @@ class LanguageModel:
             names = np.array([*model.languages, UNDETERMINED], object)
             for batch in texts:
                 parts = [pd.DataFrame({"lang": [], "score": []})]
-                for start in range(0, len(batch), 1000):
-                    part = batch.iloc[start : start + 1000]
+                for part in _slices(batch):
                     lettered = part.notna().to_numpy()
                     scores, counts = table.look_up([_split(t) if t else [] for t in part])
                     sums = np.zeros((len(part), len(model.languages)))
@@ -160,7 +204,6 @@ def fit(
             counts[r.piece, languages.index(r.lang)] = r.n
 
     usable = [i for i in range(size) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-    usable = [i for i in usable if len(pieces.id_to_piece(i)) <= LONGEST_WORD]
     texts = [pieces.id_to_piece(i) for i in usable]
     keys = np.array([_hash(_codes([t], len(t)))[0] for t in texts], np.uint64)
     order = np.argsort(keys)

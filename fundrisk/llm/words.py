@@ -45,7 +45,8 @@ class WordTable:
     """Numbers words in order of first use and keeps one array row of values for each.
 
     ``values`` maps a list of new words to an array with a row for each. The table is
-    emptied once it holds ``most`` words, so its memory does not grow with the corpus.
+    emptied once it holds ``most`` words or 16 characters for each of these, so its memory
+    does not grow with the corpus.
     """
 
     def __init__(self, values: Callable[[list], np.ndarray], most: int = 400_000):
@@ -56,10 +57,11 @@ class WordTable:
         self.numbers: defaultdict = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
         self.rows: np.ndarray | None = None
+        self.characters = 0
 
     def look_up(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The values of every word of ``texts`` in order, and the number of words of each text."""
-        if len(self.numbers) > self.most:
+        if len(self.numbers) > self.most or self.characters > 16 * self.most:
             self._clear()
         known = len(self.numbers)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -69,6 +71,8 @@ class WordTable:
             ids[at : at + len(words)] = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
             at += len(words)
         if self.rows is None or len(self.numbers) > known:
-            fresh = self.values(list(self.numbers)[known:])
+            new = list(self.numbers)[known:]
+            self.characters += sum(map(len, new))
+            fresh = self.values(new)
             self.rows = fresh if self.rows is None else np.concatenate([self.rows, fresh])
         return self.rows[ids], counts
