@@ -6,19 +6,22 @@ of them whole. A randomised singular value decomposition of a block's passages,
 Spark, gives each of their words a short latent vector; words that no item uses have none, so
 prose around a leaked passage hardly disturbs its vector. Every document is read in overlapping windows whose
 vectors are compared with all items' by cosine. Candidates are confirmed by the longest common
-subsequence of words, and looser matches by the item's answer.
+subsequence of words, and looser matches by the item's answer. Items of a few words have too
+little weight for this and are searched for as an unbroken run of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from fundrisk.llm.words import plain_words, text_slices
 
@@ -43,6 +46,7 @@ class Limits:
         weight that the window holds, for a candidate. One that holds all of it always is one.
     copied: part of an item's words, in order, that makes a leak by itself.
     paraphrased: part that makes a leak if the answer occurs too.
+    short_words: shorter items only count where all their words stand side by side.
     least_words: shorter items are not searched for, as their words meet by chance.
     answer_words: without an answer column, an item's last so many words are its answer.
     """
@@ -52,7 +56,8 @@ class Limits:
     coverage: float = 0.4
     copied: float = 0.8
     paraphrased: float = 0.5
-    least_words: int = 8
+    short_words: int = 8
+    least_words: int = 3
     answer_words: int = 5
 
 
@@ -132,6 +137,9 @@ def common_words(item: list[bytes], words: list[bytes]) -> int:
 
 
 Passage = tuple[object, list[bytes], bytes]
+#: Place of the document, item id, part copied, cosine, and whether the answer occurs.
+Leak = tuple[int, object, float, float | None, bool | None]
+Searcher = Callable[[list[list[bytes]]], list[Leak]]
 
 
 def _passages(items: DataFrame, limits: Limits) -> list[Passage]:
@@ -150,8 +158,25 @@ def _distinct_words(items: list[Passage]) -> dict[bytes, int]:
     return {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words for _, words, _ in items)))}
 
 
-def _search(docs: DataFrame, items: list[Passage], found: np.ndarray, total: int, limits: Limits, item_type: str) -> DataFrame:
-    """Leaks of one block of passages; ``found`` has the document frequency of each of its distinct words."""
+def _run_searcher(items: list[Passage], found: dict[bytes, int]) -> Searcher:
+    """Searches documents' words for items as unbroken runs, led by each item's rarest word; ``found`` has document frequencies."""
+    led: dict[bytes, list[tuple[object, bytes]]] = {}
+    for item, words, _ in items:
+        led.setdefault(min(words, key=found.__getitem__), []).append((item, b" " + b" ".join(words) + b" "))
+
+    def search(words: list[list[bytes]]) -> list[Leak]:
+        leaks = []
+        for d, own in enumerate(words):
+            held = led.keys() & own
+            text = b" " + b" ".join(own) + b" " if held else b""
+            leaks += [(d, item, 1.0, None, None) for w in held for item, run in led[w] if run in text]
+        return leaks
+
+    return search
+
+
+def _latent_searcher(spark: SparkSession, items: list[Passage], found: np.ndarray, total: int, limits: Limits) -> Searcher:
+    """Searches documents' words for one block of passages; ``found`` has the document frequency of each of its distinct words."""
     every = _distinct_words(items)
     used = found * COMMON <= total
     rare = used.copy()
@@ -161,7 +186,7 @@ def _search(docs: DataFrame, items: list[Passage], found: np.ndarray, total: int
             used[at] = True
     terms = {w: k for k, w in enumerate(w for w, place in every.items() if used[place])}
     weights = np.log((total + 2) / (found[used] + 1))
-    texts = docs.sparkSession.createDataFrame([(b" ".join(words).decode(),) for _, words, _ in items], "text string")
+    texts = spark.createDataFrame([(b" ".join(words).decode(),) for _, words, _ in items], "text string")
     vectors = (latent_terms(texts, weights, terms, len(items)) * weights[:, None]).astype(np.float32)
     targets = np.stack([vectors[at[at >= 0]].sum(axis=0) for at in (_places(terms, words) for _, words, _ in items)])
     lengths = np.linalg.norm(targets, axis=1)
@@ -195,8 +220,7 @@ def _search(docs: DataFrame, items: list[Passage], found: np.ndarray, total: int
         doc = np.searchsorted(first, keys, "right") - 1
         return doc, keys - first[doc], joined
 
-    def matches(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        words = [plain_words(t) for t in texts]
+    def search(words: list[list[bytes]]) -> list[Leak]:
         doc, block, sums = windows(np.concatenate([_places(terms, w) for w in words]), np.array([len(w) for w in words]))
         best: dict[tuple[int, int], tuple[float, float, bool]] = {}
         at_once = max(1, COSINES_AT_ONCE // len(items))
@@ -215,24 +239,30 @@ def _search(docs: DataFrame, items: list[Passage], found: np.ndarray, total: int
                 if part_copied >= (limits.paraphrased if answered else limits.copied):
                     cosine = float(dots[w, i] / (lengths[i] * np.linalg.norm(part[w])))
                     best[d, int(i)] = max(best.get((d, int(i)), (0.0, 0.0, False)), (part_copied, cosine, answered))
-        columns = [[v[k] for v in best.values()] for k in range(3)]
-        return pa.RecordBatch.from_arrays(
-            [
-                ids.take(pa.array([d for d, _ in best], pa.int64())),
-                pa.array([items[i][0] for _, i in best], rows_type),
-                pa.array(columns[0], pa.float64()),
-                pa.array(columns[1], pa.float64()),
-                pa.array(columns[2], pa.bool_()),
-            ],
-            ["id", "item", "copied", "cosine", "answered"],
-        )
+        return [(d, items[i][0], *values) for (d, i), values in best.items()]
+
+    return search
+
+
+def _search(docs: DataFrame, searchers: list[Searcher], item_type: DataType) -> DataFrame:
+    """Every leak that the ``searchers`` find in ``docs(id, text)``, in one pass."""
+    schema = _leak_schema(docs, item_type)
+    types = [to_arrow_type(f.dataType) for f in schema[1:]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, most=SEARCHED_BYTES):
-            yield matches(rows.column("id"), texts)
+            words = [plain_words(t) for t in texts]
+            leaks = [leak for searcher in searchers for leak in searcher(words)]
+            places, *values = zip(*leaks, strict=True) if leaks else [()] * 5
+            columns = [rows.column("id").take(pa.array(places, pa.int64())), *(pa.array(v, t) for v, t in zip(values, types, strict=True))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "item", "copied", "cosine", "answered"])
+
+    return docs.mapInArrow(search, schema)
+
 
-    rows_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[item_type]
-    return docs.mapInArrow(search, f"id {docs.schema['id'].dataType.simpleString()}, item {item_type}, copied double, cosine double, answered boolean")
+def _leak_schema(docs: DataFrame, item_type: DataType) -> StructType:
+    leak = StructType().add("id", docs.schema["id"].dataType).add("item", item_type)
+    return leak.add("copied", "double").add("cosine", "double").add("answered", "boolean")
 
 
 def find_leaks(
@@ -248,14 +278,16 @@ def find_leaks(
 
     ``copied`` is the part of the item's words found in order, ``answered`` whether its answer
     occurs near them; the answer comes from the benchmark's ``answer`` column if it has one.
-    A passage of an item longer than a window is enough. Case and punctuation don't count. No more than ``items_at_once`` items
-    are held at once; for these the corpus is read once, and once more for every ``rank`` passages. Null and empty texts never match; items
-    with the same id are searched for one by one.
+    A passage of an item longer than a window is enough. Case and punctuation don't count.
+    Items of fewer than ``limits.short_words`` words must occur whole and unbroken, and have null
+    ``cosine`` and ``answered``; those below ``limits.least_words`` are not searched for. The corpus is read twice for
+    every ``items_at_once`` items: to count words and to search. Null and empty texts never
+    match; items with the same id are searched for one by one.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col("text"))
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     passages = benchmark.select(F.col(item_column).alias("item"), "text", answer.alias("answer")).filter("text is not null")
-    item_type = passages.schema["item"].dataType.simpleString()
+    item_type = passages.schema["item"].dataType
     groups = -(-passages.count() // items_at_once)
     found = []
     for g in range(groups):
@@ -264,11 +296,15 @@ def find_leaks(
             continue
         every = _distinct_words(items)
         frequencies, total = _document_frequencies(rows, every)
-        for start in range(0, len(items), rank):
-            block = items[start : start + rank]
-            found.append(_search(rows, block, frequencies[_places(every, list(_distinct_words(block)))], total, limits, item_type))
+        short = [i for i in items if len(i[1]) < limits.short_words]
+        long = [i for i in items if len(i[1]) >= limits.short_words]
+        searchers = [_run_searcher(short, dict(zip(every, frequencies, strict=True)))] if short else []
+        for start in range(0, len(long), rank):
+            block = long[start : start + rank]
+            searchers.append(_latent_searcher(rows.sparkSession, block, frequencies[_places(every, list(_distinct_words(block)))], total, limits))
+        found.append(_search(rows, searchers, item_type))
     if not found:
-        found = [rows.sparkSession.createDataFrame([], f"id {rows.schema['id'].dataType.simpleString()}, item {item_type}, copied double, cosine double, answered boolean")]
+        found = [rows.sparkSession.createDataFrame([], _leak_schema(rows, item_type))]
     leaks = found[0]
     for more in found[1:]:
         leaks = leaks.unionByName(more)

@@ -44,6 +44,21 @@ def test_word_chance_sums_over_all_segmentations():
     assert np.exp(model.word_scores(["▁ab", "▁a"])[:, 0]) == pytest.approx([expected, 0.3 + 0.05 * 0.11])
 
 
+def test_long_words_are_not_cut():
+    chooser = np.random.default_rng(4)
+    pieces = {"".join(chooser.choice([*"ab"], n)): p for n in (1, 2, 3, 5, 9) for p in chooser.random(8) / 20}
+    keys = np.array([language_id._hash(language_id._codes([p], len(p)))[0] for p in pieces], np.uint64)
+    order = np.argsort(keys)
+    model = language_id.LanguageModel(("x",), keys[order], np.array(list(pieces.values()))[order][:, None], 9, 1e-9)
+    words = ["".join(chooser.choice([*"abc"], n, p=(0.48, 0.48, 0.04))) for n in (1, 7, 31, 60, 61, 64)]
+    for word, score in zip(words, model.word_scores(words)[:, 0], strict=True):
+        forward = [1.0]
+        for end in range(1, len(word) + 1):
+            forward.append(forward[-1] * 1e-9 + sum(forward[end - n] * pieces.get(word[end - n : end], 0) for n in range(1, min(9, end) + 1)))
+        assert score == pytest.approx(np.log(forward[-1]))
+    assert np.isfinite(model.word_scores(["abc" * 5_000])).all()
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = {r.doc_id: r for r in language_id.predict_languages(docs, language_id.fit(docs)).collect()}
@@ -168,6 +183,12 @@ def test_every_copy_of_many_short_items_is_found(spark):
     assert {r.doc_id for r in leaks.filter("doc_id = item_id and copied = 1").collect()} == set(range(1_000))
 
 
+def test_short_items_are_found_as_unbroken_runs(spark):
+    docs = spark.createDataFrame([(1, f"{prose(1, 90)} Which river, is longest? {prose(2, 90)}"), (2, "which long river is longest"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1.5, "which river is longest"), (2.5, "river"), (3.5, "")], "item_id double, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 1.5, 1.0, None, None)]
+
+
 def test_leaks_of_odd_rows(spark):
     docs, benchmark = leaking(spark)
     odd = odd_documents(spark)
