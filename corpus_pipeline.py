@@ -18,22 +18,36 @@ from fundrisk.llm.storage import broadcast_up_to, settle
 from fundrisk.session import job_dir
 
 
+#: Languages that the corpus is made for; texts in others go.
+LANGUAGES = ("en",)
+#: Least probability at which a text counts as being in another language.
+CERTAIN = 0.9
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key, text``: rows are told apart by id and text, as an id may come with several texts; rows without an id are last."""
+    return docs.select(F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")).alias("key"), docs["text"])
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose id is in the only column of ``dropped``; rows without an id stay."""
-    ids = settle(dropped.select(F.col(dropped.columns[0]).alias("_dropped")).distinct())
-    return docs.join(broadcast_up_to(ids, 1_000_000), docs["doc_id"] == ids["_dropped"], "left_anti")
+    """``docs`` without the rows whose id and text have their ``key`` in ``dropped``."""
+    gone = broadcast_up_to(settle(dropped.select("key.doc_id", "key.text_hash").distinct()), 1_000_000)
+    same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"])
+    return docs.join(gone, same, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language: null texts and texts without letters.
+    """Keep texts in ``LANGUAGES``, and those too short or mixed to tell; null texts and texts without letters go.
 
-    Without a labelled document no language can be learnt, and all texts with letters stay.
+    If no document is labelled with one of ``LANGUAGES``, these can't be learnt, and all texts
+    with letters stay.
     """
     model = language_id.fit(docs)
-    if not model.languages:
+    if not set(LANGUAGES) & set(model.languages):
         return docs.filter(docs["text"].rlike(r"\p{L}"))
     predicted = model.predictor()(docs["text"])
-    return docs.filter(predicted["lang"] != language_id.UNDETERMINED)
+    foreign = ~predicted["lang"].isin(*LANGUAGES) & (predicted["score"] >= CERTAIN)
+    return docs.filter((predicted["lang"] != language_id.UNDETERMINED) & ~foreign)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,20 +60,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     groups = settle(groups.agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_n")).filter("not _kept or _n > 1"))
     groups = broadcast_up_to(groups, 1_000_000)
     digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    same = docs["doc_id"].eqNullSafe(groups["_id"]) & (digest == groups["_digest"])
     repeated = docs.join(groups.filter("_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(groups, same, "left_anti").unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id"))
+    """Keep the document with the smallest id of each group of near duplicates; one without an id only if no other has one."""
+    return _without(docs, simhash.near_duplicates(_keyed(docs), id_column="key").filter("key != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    return _without(docs, decontamination.find_leaks(docs, benchmark).select("doc_id"))
+    return _without(docs, decontamination.find_leaks(_keyed(docs), benchmark, id_column="key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
