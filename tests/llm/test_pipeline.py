@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.odd_texts import no_documents, odd_documents, prose
+from tests.llm.test_models import spoken
 
 
 @pytest.fixture
@@ -52,6 +53,23 @@ def test_texts_stay_if_no_document_has_a_language_label(spark, folder):
     assert kept and Counter(kept) == Counter(r for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
 
 
+def test_only_texts_in_wanted_languages_stay(spark, folder):
+    docs = spoken(spark).unionByName(spark.createDataFrame([(900, "42 ok", None), (901, None, "en"), (902, "...", "en")], "doc_id long, text string, lang string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()}
+    assert kept == {r.doc_id for r in docs.filter("lang = 'en' and doc_id < 900").collect()} | {900}
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, folder):
+    words, item = prose(5, 400).split(), spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    texts = [(1, " ".join(words)), (5, " ".join([*words[:-1], "changed"])), (5, prose(8, 90)), (7, item), (7, prose(9, 90)), (8, prose(9, 90))]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], "doc_id long, text string, _id string, key string")
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name: sorted((r.doc_id, r.text) for r in stages[name](spark, docs, folder).collect())
+    assert left("exact deduplication") == sorted(texts[:5])
+    assert left("near deduplication") == sorted([texts[0], *texts[2:5]])
+    assert left("benchmark decontamination") == sorted([*texts[:3], *texts[4:]])
+
+
 def test_one_row_of_each_text_stays(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     least = {}
