@@ -90,3 +90,14 @@ def minimum_variance_hedge(spark: SparkSession, root: str) -> DataFrame:
 def similar_accounts(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of accounts that hold nearly the same positions on a day."""
     return factors.similar_accounts(fund_report(spark, root).valued_positions, threshold)
+
+
+def exposure_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each product's change in gross exposure came from prices, and how much from lots traded."""
+    return market_risk.exposure_changes(fund_report(spark, root).valued_positions)
+
+
+def suspect_closes(spark: SparkSession, root: str, limit: float = 0.03) -> DataFrame:
+    """Closes that are probably wrong, as they part from their product family, and the exposure that rests on them."""
+    plan = fund_report(spark, root)
+    return market_risk.suspect_closes(plan.valued_positions, plan.tables.bars, limit)

@@ -8,7 +8,7 @@ balance row, or a balance but no P&L, is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundrisk.config import ReportConfig
@@ -62,3 +62,24 @@ def balance_pnl_join(balances: DataFrame, pnl: DataFrame) -> DataFrame:
     return joined.withColumn("net_profit", F.col("profit") - F.col("fee")).select(
         *K, "balance", "margin", "profit", "fee", "net_profit"
     )
+
+
+def monthly_statements(balances: DataFrame, pnl: DataFrame) -> DataFrame:
+    """``month, pid, opening_balance, profit, fee, flow, closing_balance`` for each month with a balance or P&L.
+
+    ``balances`` are those of ``fund_balances``, ``pnl`` the sums of ``account_pnl``. ``flow`` is the
+    money added or withdrawn: what profit and fees leave unexplained between the latest balance
+    before the month and the latest one up to its end. Both sides are summed to months before they meet.
+    """
+    month = F.trunc("trade_day", "month").alias("month")
+    days = balances.filter("balance is not null and trade_day is not null").groupBy(*K).agg(F.max("balance").alias("balance"))
+    last = days.groupBy(month, "pid").agg(F.max_by("balance", "trade_day").alias("last_balance"))
+    sums = pnl.groupBy(month, "pid").agg(F.sum("profit").alias("profit"), F.sum("fee").alias("fee"))
+    history = Window.partitionBy("pid").orderBy("month")
+    known = {
+        "opening_balance": F.last("last_balance", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1)),
+        "closing_balance": F.last("last_balance", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    rows = last.join(sums, ["month", "pid"], "full").withColumns({"profit": z("profit"), "fee": z("fee"), **known})
+    flow = F.col("closing_balance") - F.col("opening_balance") - F.col("profit") + F.col("fee")
+    return rows.select("month", "pid", "opening_balance", "profit", "fee", flow.alias("flow"), "closing_balance")

@@ -151,3 +151,48 @@ def margin_calls(valued: DataFrame, balances: DataFrame) -> DataFrame:
     known = balances.filter("balance is not null").groupBy(*keys).agg(F.max("balance").alias("balance"))
     calls = known.join(required, keys).filter("required_margin > balance")
     return calls.select(*keys, "balance", "required_margin", (F.col("required_margin") - F.col("balance")).alias("shortfall"))
+
+
+def exposure_changes(valued: DataFrame) -> DataFrame:
+    """Why each product's gross exposure changed since the fund's previous day: by prices or by lots traded.
+
+    Each contract's day is summed once and then counted on its own day and, as what was held
+    before, on the fund's next day, so the two days meet without a join.
+    """
+    rows = valued.filter(nan_to_null(F.col("value")).isNotNull())
+    held = rows.groupBy("trade_day", "product", "code").agg(
+        F.sum("value").alias("value"), F.sum("total_pos").alias("lots"), F.max("multiple").alias("multiple"), F.max("close").alias("close")
+    )
+    # One row per trading day, so the unpartitioned window only links a calendar.
+    order = Window.orderBy("trade_day")
+    days = rows.select("trade_day").distinct().select("trade_day", F.lead("trade_day").over(order).alias("next_day"), (F.row_number().over(order) == 1).alias("first"))
+    held = held.join(F.broadcast(days), "trade_day")
+    today = F.when(~F.col("first"), F.struct(F.col("trade_day").alias("day"), F.lit(True).alias("now")))
+    before = F.when(F.col("next_day").isNotNull(), F.struct(F.col("next_day").alias("day"), F.lit(False).alias("now")))
+    both = held.select("*", F.inline(F.array_compact(F.array(today, before))))
+
+    def on(now: bool, column: str) -> F.Column:
+        return F.max(F.when(F.col("now") == now, F.col(column)))
+
+    codes = both.groupBy("day", "product", "code").agg(
+        z(on(True, "value")).alias("value"),
+        z(on(False, "value")).alias("before"),
+        z(on(False, "lots") * on(False, "multiple") * (on(True, "close") - on(False, "close"))).alias("by_price"),
+    )
+    sums = codes.groupBy("day", "product").agg(F.sum("before").alias("previous_value"), F.sum("value").alias("gross_value"), F.sum("by_price").alias("price_effect"))
+    change = F.col("gross_value") - F.col("previous_value")
+    return sums.select(
+        F.col("day").alias("trade_day"), "product", "previous_value", "gross_value", change.alias("change"), "price_effect", (change - F.col("price_effect")).alias("lots_effect")
+    )
+
+
+def suspect_closes(valued: DataFrame, bars: DataFrame, limit: float = 0.03, least: int = 3) -> DataFrame:
+    """Closes whose move parts from their product's median move by more than ``limit``, and the exposure valued with them.
+
+    Days on which fewer than ``least`` of a product's contracts moved can't tell which one is wrong.
+    """
+    moves = contract_moves(bars).select("trade_day", "product", "code", "close", "move")
+    families = moves.groupBy("trade_day", "product").agg(F.median("move").alias("family_move"), F.count("*").alias("n")).filter(F.col("n") >= least)
+    suspects = moves.join(families, ["trade_day", "product"]).filter(F.abs(F.col("move") - F.col("family_move")) > limit)
+    gross = valued.groupBy("trade_day", "code").agg(F.sum(z("value")).alias("gross_value"))
+    return suspects.join(gross, ["trade_day", "code"], "left").select("trade_day", "code", "close", "move", "family_move", z("gross_value").alias("gross_value"))
