@@ -1,10 +1,11 @@
 """Exact duplicates by a distributed sort on content.
 
-Rows are range-partitioned by sampled splitters over the leading characters, the SHA-256
-digest and the id, and sorted within partitions (Spark spills to disk where needed), so equal
-texts are neighbours and a group of any size spreads over as many partitions as it fills.
-Each row's whole text is compared with its predecessor's. A group that runs across partition
-borders is joined up from the first and last run of every partition.
+Sampled splitters range-partition the rows, and each partition is sorted by whole text (Spark
+spills to disk where needed), so equal texts are neighbours. Each row's text is compared with its
+predecessor's. Splitters hold a text's leading characters, its SHA-256 digest and the id: they
+stay short however long the texts are, and a group of any size spreads over as many partitions as
+it fills. Every partition also reports the texts at its two borders. Where those of
+neighbouring partitions are equal, their groups are one.
 """
 
 from __future__ import annotations
@@ -20,18 +21,25 @@ from pyspark.sql import functions as F
 
 from fundrisk.llm.storage import settle
 
+#: Leading characters of a text that splitters hold.
 SPLITTER_CHARS = 32
+_RUNS = ["id", "digest", "part", "run", "leader", "edge", "text"]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal neighbours; ``leader`` is the id of a run's first row."""
+    """Number the runs of equal neighbours; ``leader`` is the id of a run's first row.
+
+    After all rows come those of the lowest and the highest ``place`` again, with their text, as
+    ``edge`` 0 and 1 (one only if both are of the same run).
+    """
     part, run = TaskContext.get().partitionId(), -1
     last_text = last_leader = None
+    edges: list[tuple] = []
     for batch in batches:
         n = batch.num_rows
         if not n:
             continue
-        texts, ids = batch.column("body"), batch.column("id")
+        texts, ids, places, digests = (batch.column(c) for c in ("body", "id", "place", "digest"))
         starts = np.ones(n, bool)
         starts[1:] = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
         starts[0] = run < 0 or texts[0] != last_text
@@ -41,25 +49,32 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first[0] < 0:
             leaders = pc.if_else(pa.array(first < 0), last_leader, leaders)
         run, last_text, last_leader = int(numbers[-1]), texts[n - 1], leaders[n - 1]
-        yield pa.RecordBatch.from_arrays(
-            [ids, batch.column("digest"), pa.array(np.full(n, part), pa.int32()), pa.array(numbers, pa.int64()), leaders],
-            ["id", "digest", "part", "run", "leader"],
-        )
+        for place in pc.min_max(places).values():
+            at = pc.index(places, place).as_py()
+            edges.append((place.as_py(), int(numbers[at]), leaders[at].as_py(), digests[at].as_py(), texts[at].as_py()))
+        edges = [min(edges, key=lambda e: e[0]), max(edges, key=lambda e: e[0])]
+        none = pa.nulls(n, pa.int32())
+        yield pa.RecordBatch.from_arrays([ids, digests, pa.array(np.full(n, part), pa.int32()), pa.array(numbers, pa.int64()), leaders, none, pa.nulls(n, texts.type)], _RUNS)
+    for edge, (_, number, leader, digest, text) in enumerate(edges[:1] if edges and edges[0][1] == edges[1][1] else edges):
+        row = [(leader, ids.type), (digest, digests.type), (part, pa.int32()), (number, pa.int64()), (leader, ids.type), (edge, pa.int32()), (text, texts.type)]
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in row], _RUNS)
 
 
-def _border_groups(runs: DataFrame) -> DataFrame:
+def _border_groups(edges: DataFrame) -> DataFrame:
     """For each run that continues an earlier partition's last run: the run where its group begins.
 
-    Works on at most two rows for each partition.
+    ``edges`` has at most two rows for each partition. Texts only meet where digests are equal.
     """
-    edge = F.struct("run", "leader", "digest")
-    edges = runs.groupBy("part").agg(F.array_distinct(F.array(F.min(edge), F.max(edge))).alias("edges"))
-    edges = edges.select("part", F.inline("edges"))
-    order = Window.orderBy("part", "run")
-    fresh = F.coalesce((F.col("digest") != F.lag("digest").over(order)).cast("int"), F.lit(1))
-    chained = edges.select("part", "run", F.struct(F.col("part").alias("p"), F.col("run").alias("r"), "leader").alias("here"), fresh.alias("fresh"))
-    chained = chained.withColumn("chain", F.sum("fresh").over(order))
-    start = F.first("here").over(Window.partitionBy("chain").orderBy("part", "run"))
+    order = Window.orderBy("part", "edge")
+    before = F.lag(F.struct("part", "edge", "digest")).over(order)
+    marks = edges.select("part", "edge", "digest").withColumn("before", before).filter("digest = before.digest")
+    texts = edges.select(F.col("part").alias("p"), F.col("edge").alias("e"), "text")
+    alike = marks.join(edges.select("part", "edge", "text"), ["part", "edge"]).withColumnRenamed("text", "own")
+    alike = alike.join(texts, (F.col("before.part") == F.col("p")) & (F.col("before.edge") == F.col("e"))).filter("own = text")
+    linked = edges.select("part", "edge", "run", "leader").join(alike.select("part", "edge", F.lit(0).alias("fresh")), ["part", "edge"], "left")
+    chained = linked.withColumn("fresh", F.coalesce("fresh", F.lit(1))).withColumn("chain", F.sum("fresh").over(order))
+    here = F.struct(F.col("part").alias("p"), F.col("run").alias("r"), "leader")
+    start = F.first(here).over(Window.partitionBy("chain").orderBy("part", "edge"))
     return chained.select("part", "run", "fresh", start.alias("start")).filter("fresh = 0").drop("fresh")
 
 
@@ -83,13 +98,15 @@ def duplicate_groups(
     body = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), (normalise(body) if normalise else body).alias("body"))
     rows = rows.withColumn("digest", F.sha2("body", 256))
-    order = [F.substring("body", 1, SPLITTER_CHARS), F.col("digest"), F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()]
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = rows.withColumn("place", F.concat(F.rpad(F.substring("body", 1, SPLITTER_CHARS), SPLITTER_CHARS, "\0"), "digest"))
+    ids = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
+    placed = rows.repartitionByRange("place", ids).sortWithinPartitions("body", ids)
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, digest string, part int, run long, leader {id_type}"
-    runs = settle(placed.mapInArrow(_runs, schema))
+    schema = f"id {id_type}, digest string, part int, run long, leader {id_type}, edge int, text string"
+    found = settle(placed.mapInArrow(_runs, schema))
+    runs, edges = found.filter("edge is null").drop("edge", "text"), settle(found.filter("edge is not null"))
 
-    joined = runs.join(F.broadcast(_border_groups(runs)), ["part", "run"], "left")
+    joined = runs.join(F.broadcast(_border_groups(edges)), ["part", "run"], "left")
     own = F.struct(F.col("part").alias("p"), F.col("run").alias("r"), "leader")
     grouped = joined.select("id", "digest", F.coalesce("start", own).alias("start")).select("id", "digest", "start.*")
     # Stored first, so that the join deals both sides out itself and can split a large group.

@@ -38,6 +38,19 @@ def test_a_group_larger_than_a_partition_stays_one(spark):
     assert [tuple(r) for r in found] == [(1, 4_500)]
 
 
+def test_texts_that_begin_alike_are_told_apart_across_partitions(spark):
+    header = "All of these texts begin with the same long line.\n"
+    texts = [header + prose(i % 400, 30) for i in range(2_000)] + [header, header[:20], header[:20] + "\0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.duplicate_groups(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert found == {i: (i % 400, 5) if i < 2_000 else (i, 1) for i in range(2_003)}
+
+
 def test_exact_groups_with_null_ids_and_normalisation(spark):
     docs = spark.createDataFrame([(None, "A"), (3, "a"), (None, "b")], "doc_id long, text string")
     from pyspark.sql import functions as F
