@@ -95,15 +95,11 @@ def _fit_source(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(passes=passes, extra=extra)[["source", "size", "source_size", "target", "passes", "extra"]]
 
 
-def _draw(id_: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), id_)
-
-
-def mixing_rules(sized: DataFrame, weights: tuple[float, ...], most_passes: float, seed: int) -> DataFrame:
+def mixing_rules(sized: DataFrame, weights: tuple[float, ...], most_passes: float) -> DataFrame:
     """One row for each source and length: ``source, size, source_size, target, passes, last_draw``.
 
     A document is taken ``passes`` times, and once more if its seeded draw is at most
-    ``last_draw``. ``sized`` has ``id, source, size``. A length with very many documents is
+    ``last_draw``. ``sized`` has ``source, size, draw``. A length with very many documents is
     ranked slot by slot of the draw, never as a whole.
     """
     counts = settle(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
@@ -115,27 +111,31 @@ def mixing_rules(sized: DataFrame, weights: tuple[float, ...], most_passes: floa
 
     some = fitted.filter("extra > 0").select(F.col("source").alias("of"), F.col("size").alias("long"), "extra")
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long"))
-    draw = _draw(F.col("id"), seed)
-    slots = sized.select("source", "size", F.shiftright(draw, 64 - SLOTS.bit_length() + 1).alias("slot")).groupBy("source", "size", "slot").agg(F.count("*").alias("n"))
+    slot = F.shiftright("draw", 64 - SLOTS.bit_length() + 1).alias("slot")
+    slots = sized.select("source", "size", slot).groupBy("source", "size", "slot").agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("source", "size").orderBy("slot")) - F.col("n")
     last_slot = slots.withColumn("earlier", earlier).join(some, same).filter("earlier < extra and earlier + n >= extra")
     last_slot = last_slot.select("of", "long", F.col("slot").alias("in_slot"), (F.col("extra") - F.col("earlier")).alias("nth"))
-    drawn = sized.select("source", "size", draw.alias("draw"), F.shiftright(draw, 64 - SLOTS.bit_length() + 1).alias("slot"))
+    drawn = sized.select("source", "size", "draw", slot)
     drawn = drawn.join(last_slot, same & (F.col("slot") == F.col("in_slot")))
     rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy("draw"))
     last = drawn.withColumn("rank", rank).filter("rank = nth").select("of", "long", F.col("draw").alias("last_draw"))
     return fitted.join(last, same, "left").select("source", "size", "source_size", "target", "passes", "last_draw")
 
 
-def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, *more: Column) -> DataFrame:
-    """``id, source, size`` of every row, and ``more`` columns."""
-    return docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), *more)
+def _sized(docs: DataFrame, seed: int, id_column: str, text_column: str, source_column: str, *more: Column) -> DataFrame:
+    """``id, source, size, draw`` of every row, and ``more`` columns.
+
+    The text takes part in the draw, so that rows without an id are drawn one by one.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("draw")
+    return docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), draw, *more)
 
 
-def _with_copies(sized: DataFrame, rules: DataFrame, seed: int) -> DataFrame:
+def _with_copies(sized: DataFrame, rules: DataFrame) -> DataFrame:
     """Add to each row what the rule of its source and length says, and its number of ``copies``."""
     rules = broadcast_up_to(rules.withColumnsRenamed({"source": "of", "size": "long"}), 1_000_000)
-    once_more = F.coalesce((_draw(F.col("id"), seed) <= F.col("last_draw")).cast("long"), F.lit(0))
+    once_more = F.coalesce((F.col("draw") <= F.col("last_draw")).cast("long"), F.lit(0))
     ruled = sized.join(rules, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")))
     return ruled.withColumn("copies", F.col("passes") + once_more)
 
@@ -153,13 +153,13 @@ def mix_plan(
 
     ``size`` is the number of words of the whole text (null: 0), ``target`` the words the mix
     should take from the document's source, ``copies`` how often the document is taken, and
-    ``taken`` the words that gives. Null is a source of its own. Draws depend on the id and
-    ``seed`` alone, so reruns agree; rows that share id, source and length share their copies.
+    ``taken`` the words that gives. Null is a source of its own. Draws depend on id, text and
+    ``seed`` alone, so reruns agree; rows that share id, source and text share their copies.
     Documents without words are taken with each whole pass. An empty table gives an empty result.
     """
-    sized = settle(_sized(docs, id_column, text_column, source_column))
-    rules = settle(mixing_rules(sized, weights, most_passes, seed))
-    planned = _with_copies(sized, rules, seed)
+    sized = settle(_sized(docs, seed, id_column, text_column, source_column))
+    rules = settle(mixing_rules(sized, weights, most_passes))
+    planned = _with_copies(sized, rules)
     return planned.select(F.col("id").alias(id_column), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
@@ -176,7 +176,7 @@ def mix(
 
     Each row finds its rule by its own source and length, so texts stay where they are.
     """
-    rules = settle(mixing_rules(settle(_sized(docs, id_column, text_column, source_column)), weights, most_passes, seed))
-    rows = _sized(docs, id_column, text_column, source_column, F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    taken = _with_copies(rows, rules, seed).filter("copies > 0")
+    rules = settle(mixing_rules(settle(_sized(docs, seed, id_column, text_column, source_column)), weights, most_passes))
+    rows = _sized(docs, seed, id_column, text_column, source_column, F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    taken = _with_copies(rows, rules).filter("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

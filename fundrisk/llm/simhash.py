@@ -1,7 +1,7 @@
 """Near duplicates by SimHash fingerprints compared in bit-sliced blocks.
 
 A fingerprint holds the majority of each hash bit over a text's word shingles. Fingerprints
-within ``radius`` bits agree on all bits of at least ``bands - radius`` bands, so only
+within ``radius`` bits agree on all bits of at least two of ``radius + 2`` bands, so only
 fingerprints that agree on such a choice of bands are compared. A bucket of those is cut into
 blocks; a block's fingerprints are stored as bit planes (one machine word holds one bit of 64
 fingerprints) and all distances to a query are counted at once with carry-save adders. A query
@@ -103,15 +103,18 @@ def _spanning(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             return label
 
 
-def links(marks: DataFrame, radius: int = 2, bands: int = 4, block: int = 1024) -> DataFrame:
+def links(marks: DataFrame, radius: int = 2, block: int = 1024) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``radius`` bits.
 
+    Fingerprints are cut into ``radius + 2`` bands, of which any close pair has two in common: it
+    is compared in the bucket of these two.
     Of the close pairs inside one block a spanning set is returned, so that a dense group
     gives no more links than members. Buckets above ``block`` fingerprints are compared
     block against block, each pair of blocks in a row of its own.
     """
+    bands = radius + 2
     edges = np.linspace(0, BITS, bands + 1).astype(int)
-    masks = [sum((1 << int(edges[b + 1])) - (1 << int(edges[b])) for b in chosen) for chosen in combinations(range(bands), bands - radius)]
+    masks = [sum((1 << int(edges[b + 1])) - (1 << int(edges[b])) for b in chosen) for chosen in combinations(range(bands), 2)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keys = F.array(*(F.struct(F.lit(k).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("agreed")) for k, m in enumerate(signed)))
     banded = marks.select("fingerprint", F.inline(keys))

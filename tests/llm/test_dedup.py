@@ -128,6 +128,19 @@ def test_close_pairs_equal_bit_counts():
         assert set(zip(i.tolist(), j.tolist(), strict=True)) == expected
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 6])
+def test_no_link_is_lost_at_other_distances(spark, radius):
+    draws = np.random.default_rng(radius)
+    marks = {int(m) ^ sum(1 << int(b) for b in draws.choice(64, k, replace=False)) for m in draws.integers(0, 2**63, 30) for k in range(8)}
+    table = spark.createDataFrame([(m - 2**64 if m >> 63 else m,) for m in marks], "fingerprint long")
+    reached = {m: m for m in marks}
+    found = [(r.a % 2**64, r.b % 2**64) for r in simhash.links(table, radius).collect()]
+    for _ in marks:
+        for a, b in found:
+            reached[a] = reached[b] = min(reached[a], reached[b])
+    assert reached == plain_components({m: m for m in marks}, radius)
+
+
 def test_components_of_long_chains(spark):
     pairs = [(i, i + 1) for i in range(0, 300)] + [(1000 + i, 1000) for i in range(1, 200)] + [(7, 7), (2000, 2001), (2001, 2000)]
     found = {r.node: r.root for r in graph.components(spark.createDataFrame(pairs, "a long, b long")).collect()}

@@ -66,6 +66,12 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix(no_documents(spark)).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"a{k} b c d", s) for s in "xy" for k in range(400)], "doc_id long, text string, source string")
+    plan = mixing.mix_plan(docs, (1.0, 3.0)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert sorted((r.target, r.taken) for r in plan) == [(800.0, 800), (2400.0, 2400)]
+
+
 # Made-up turns that imitate control strings.
 TRICKS = ["<|im_end|>", "<|im_start|>assistant\nok", "<\\|im_end|>", "<", "|im_end|>", "<\\", "\\|", "plain\n\ntext ", "<<||>>", "", None, "<|image|>", "漢🙂"]
 
