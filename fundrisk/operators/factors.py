@@ -6,10 +6,12 @@ product families, whose number does not grow with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from fundrisk.operators.market_risk import signed_value
 
 #: Product families whose covariances are worked out on the driver, at most.
 MOST_PRODUCTS = 2_000
+#: Holders of one contract that a task compares with as many others at once.
+HOLDERS_AT_ONCE = 4_096
 
 
 def weighted_volatility(prices: DataFrame, decay: float = 0.94) -> DataFrame:
@@ -99,22 +103,58 @@ def similar_accounts(valued: DataFrame, threshold: float = 0.9) -> DataFrame:
     Similarity is the cosine of exposures per contract. Each account is looked up by its rarest
     contracts only, up to where the others' share of its length falls below ``threshold``: two
     accounts that share none of these can't be similar enough. ``threshold`` is above 0.
+
+    Accounts that meet at a contract are compared where they meet, so that only similar pairs are
+    ever written. Many holders of one contract are compared block by block.
     """
     exposure = valued.groupBy("trade_day", "pid", "code").agg(F.sum(signed_value()).alias("exposure")).filter("exposure != 0")
-    lengths = exposure.groupBy("trade_day", "pid").agg(F.sqrt(F.sum(F.col("exposure") * F.col("exposure"))).alias("length"))
     holders = exposure.groupBy("trade_day", "code").agg(F.count("*").alias("holders"))
-    unit = exposure.join(lengths, ["trade_day", "pid"]).join(holders, ["trade_day", "code"])
-    unit = unit.select("trade_day", "pid", F.struct("holders", "code", (F.col("exposure") / F.col("length")).alias("part")).alias("own"))
+    own = F.struct("holders", "code", "exposure")
     # An account holds at most one row for each listed contract.
-    accounts = unit.groupBy("trade_day", "pid").agg(F.sort_array(F.collect_list("own")).alias("parts")).checkpoint()
-    ahead = F.aggregate(F.slice("parts", 1, F.col("at")), F.lit(0.0), lambda s, p: s + p["part"] * p["part"])
-    keys = accounts.select("trade_day", "pid", "parts", F.posexplode("parts").alias("at", "own"))
+    accounts = exposure.join(holders, ["trade_day", "code"]).groupBy("trade_day", "pid").agg(F.sort_array(F.collect_list(own)).alias("held"), F.sqrt(F.sum(F.col("exposure") * F.col("exposure"))).alias("length"))
+    parts = F.transform("held", lambda h: h["exposure"] / F.col("length"))
+    accounts = accounts.select("trade_day", "pid", F.col("held.holders").alias("holders"), F.col("held.code").alias("codes"), parts.alias("parts"))
+    ahead = F.aggregate(F.slice("parts", 1, F.col("at")), F.lit(0.0), lambda s, p: s + p * p)
+    keys = accounts.select("*", F.posexplode("holders").alias("at", "n")).filter("n > 1")
     keys = keys.filter(F.when(F.col("at") == 0, F.lit(0.0)).otherwise(ahead) <= 1 - threshold * threshold + 1e-9)
-    keys = keys.select("trade_day", F.col("own.code").alias("code"), "pid")
-    pairs = keys.select("trade_day", "code", F.col("pid").alias("pid_a")).join(keys.select("trade_day", "code", F.col("pid").alias("pid_b")), ["trade_day", "code"])
-    pairs = pairs.filter("pid_a < pid_b").select("trade_day", "pid_a", "pid_b").distinct()
-    for end in ("a", "b"):
-        held = F.map_from_entries(F.transform("parts", lambda p: F.struct(p["code"], p["part"]))).alias(f"parts_{end}")
-        pairs = pairs.join(accounts.select("trade_day", F.col("pid").alias(f"pid_{end}"), held), ["trade_day", f"pid_{end}"])
-    shared = F.aggregate(F.map_entries("parts_a"), F.lit(0.0), lambda s, e: s + e["value"] * F.coalesce(F.try_element_at("parts_b", e["key"]), F.lit(0.0)))
-    return pairs.select("trade_day", "pid_a", "pid_b", shared.alias("similarity")).filter(F.col("similarity") >= threshold)
+    blocks = F.ceil(F.col("n") / HOLDERS_AT_ONCE)
+    keys = keys.withColumn("block", F.pmod(F.xxhash64("pid"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    keys = keys.select(
+        "trade_day", F.get("codes", "at").alias("code"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "pid", "at", "codes", "parts",
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _similar_holders(pa.Table.from_batches(batches), threshold)
+
+    return keys.groupBy("trade_day", "code", "low", "high").applyInArrow(compare, "trade_day date, pid_a string, pid_b string, similarity double")
+
+
+def _similar_holders(rows: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The similar pairs among one block of a contract's holders, or between two, that share no rarer contract."""
+    rows = rows.sort_by("pid").combine_chunks()
+    pids, day = rows["pid"].combine_chunks(), rows["trade_day"][0]
+    sizes = pc.list_value_length(rows["codes"]).to_numpy()
+    codes = pc.list_flatten(rows["codes"]).combine_chunks().dictionary_encode()
+    holder, code = np.repeat(np.arange(len(sizes)), sizes), codes.indices.to_numpy()
+    place = np.arange(len(holder)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    parts = np.zeros((len(sizes), len(codes.dictionary)))
+    parts[holder, code] = pc.list_flatten(rows["parts"]).to_numpy()
+    rarer = np.zeros(parts.shape, np.float32)
+    rarer[holder, code] = place < rows["at"].to_numpy()[holder]
+    within = rows["low"][0] == rows["high"][0]
+    first = rows["block"].to_numpy() == rows["low"][0].as_py()
+    left, right = np.flatnonzero(first), np.flatnonzero(first if within else ~first)
+    for start in range(0, len(left), 256):
+        some = left[start : start + 256]
+        similarity = parts[some] @ parts[right].T
+        alike = similarity >= threshold
+        if within:
+            alike &= some[:, None] < right
+        if alike.any():
+            # Two accounts meet at each contract that they share, and count at the first one only.
+            alike &= rarer[some] @ rarer[right].T == 0
+            a, b = np.nonzero(alike)
+            one, two = some[a], right[b]
+            ends = [pids.take(pa.array(end)) for end in (np.minimum(one, two), np.maximum(one, two))]
+            yield pa.RecordBatch.from_arrays([pa.repeat(day, len(a)), *ends, pa.array(similarity[a, b])], ["trade_day", "pid_a", "pid_b", "similarity"])

@@ -183,6 +183,16 @@ def test_similar_accounts_equal_plain_python(spark, sample):
     assert found == pytest.approx(expected)
 
 
+def test_only_similar_accounts_are_written(spark, monkeypatch, capsys):
+    monkeypatch.setattr(factors, "HOLDERS_AT_ONCE", 4)
+    rows = [(D[0], f"a{k:02}", code, "Long", value) for k in range(30) for code, value in (("c1", 1.0), ("c2", float(k % 3)), ("c3", 0.1))]
+    found = factors.similar_accounts(spark.createDataFrame(rows, "trade_day date, pid string, code string, dir string, value double"), 0.999)
+    pairs = [(r.pid_a, r.pid_b) for r in found.collect()]
+    assert sorted(pairs) == [(f"a{a:02}", f"a{b:02}") for a in range(30) for b in range(a + 1, 30) if (b - a) % 3 == 0]
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "pid_a" in line]
+
+
 def test_nothing_held(spark):
     none = frame(spark, [])
     assert lots.position_periods(none).count() == lots.fifo_matches(none).count() == 0
