@@ -98,7 +98,8 @@ def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 
     Rows are never dropped and a bad row never fails the job: an unreadable day becomes
     the reason ``bad_day``. Rows are stored as they came, with their reason, so that they can be
-    repaired. Each feed is written once, partitioned by ``status``.
+    repaired. Each feed has a folder for each ``status``, written on its own: a common write would
+    sort all rows of a task by status in memory.
     """
     plan = fund_report(spark, root)
     base = output_dir(spark, "quarantine_feed_rows", root)
@@ -106,9 +107,9 @@ def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for feed in FEEDS:
         tagged = audits.tagged_rows(feed, plan.selected(feed), codes)
-        status = F.when(F.col("reason") == "ok", F.lit("accepted")).otherwise(F.lit("quarantined"))
         path = os.path.join(base, feed)
-        tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+        for status, rows in (("accepted", tagged.filter("reason = 'ok'")), ("quarantined", tagged.filter("reason != 'ok'"))):
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"status={status}"))
         stored = spark.read.parquet(path)
         parts.append(stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "reason", "rows"))
     return audits.union_all(parts)

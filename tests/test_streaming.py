@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundrisk.jobs import core, ingest, risk
@@ -102,3 +103,11 @@ def test_late_rows_count_once(spark, root, tmp_path):
             if day and (dt.datetime.strptime(str(file_day), "%Y%m%d").date() - day).days > 2:
                 expected[feed, day].append(file_day)
     assert found == {(*key, len(days), max(days)) for key, days in expected.items()}
+
+
+def test_quarantine_writes_without_sorting_by_status(spark, root, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a partitioned write sorts its rows in memory")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    assert {r.feed for r in ingest.quarantine_feed_rows(spark, root).collect()} == set(FEEDS)
