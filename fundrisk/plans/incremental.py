@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from fundrisk.config import ReportConfig
 from fundrisk.functions import z
 from fundrisk.operators import accounts, exposure
 from fundrisk.operators import report as report_ops
@@ -143,6 +144,16 @@ def reduce_deltas(rows: DataFrame) -> DataFrame:
     return bal.unionByName(_as_deltas(pnl, "pnl")).unionByName(_as_deltas(codes, "codes"))
 
 
+def account_days(deltas: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """The account-day table that all given deltas, reduced or not, add up to."""
+    bal = deltas.filter(F.col("kind") == "balances").select(*K, "balance", "margin")
+    pnl = deltas.filter(F.col("kind") == "pnl").groupBy(*K).agg(F.sum("profit").alias("profit"), F.sum("fee").alias("fee"))
+    codes = exposure.merge_contract_measures(
+        deltas.filter(F.col("kind") == "codes").select(*K, "product", "code", "max_margin", "gross", "long", "short")
+    )
+    return report_ops.account_daily(accounts.balance_pnl_join(bal, pnl), exposure.measures_from_contracts(codes, cfg))
+
+
 def write_day_partitions(rows: DataFrame, days: Iterable[dt.date], path: str) -> None:
     """Replace the ``trade_day`` folders of ``days`` under ``path`` with ``rows``.
 
@@ -266,20 +277,7 @@ class DeltaStore:
         """Recompute and store every account-day of ``days`` from all recorded deltas."""
         if not days:
             return
-        deltas = self.deltas().filter(F.col("trade_day").isin(days))
-        bal = deltas.filter(F.col("kind") == "balances").select(*K, "balance", "margin")
-        pnl = (
-            deltas.filter(F.col("kind") == "pnl")
-            .groupBy(*K)
-            .agg(F.sum("profit").alias("profit"), F.sum("fee").alias("fee"))
-        )
-        codes = exposure.merge_contract_measures(
-            deltas.filter(F.col("kind") == "codes").select(
-                "trade_day", "pid", "product", "code", "max_margin", "gross", "long", "short"
-            )
-        )
-        measures = exposure.measures_from_contracts(codes, self.cfg)
-        table = report_ops.account_daily(accounts.balance_pnl_join(bal, pnl), measures)
+        table = account_days(self.deltas().filter(F.col("trade_day").isin(days)), self.cfg)
         write_day_partitions(table, days, self._p("account_daily"))
 
     # -- report ------------------------------------------------------------------------

@@ -20,6 +20,13 @@ def feed_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
+def feed_streams(
+    spark: SparkSession, landing: dict[str, str], feeds: tuple[str, ...], schemas: dict[str, StructType] | None, max_files_per_trigger: int
+) -> dict[str, DataFrame]:
+    """The streams of ``feeds`` from their landing folders. Known ``schemas`` save a look at all files."""
+    return {f: feed_stream(spark, landing[f], (schemas or {}).get(f), max_files_per_trigger) for f in feeds}
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     """Drain what has landed and stop (``available_now``), or poll every ``interval``."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -55,6 +55,33 @@ def test_account_stream_restarts_without_loss_or_repeats(spark, root, tmp_path):
     assert _same(report, core.fund_daily_report(spark, root), cols) is None
 
 
+def test_a_batch_of_many_days_writes_few_files(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    folders = _land(spark, root, str(tmp_path / "landing"), F.col("file_tdate") <= SPLIT)
+    state = tmp_path / "state"
+    store = account_days.run_account_stream(spark, root, folders, state_dir=str(state), max_files_per_trigger=1000)
+    days = store.report().count()
+    assert days > 50
+    assert len([p for p in state.rglob("*.parquet") if "_checkpoint" not in p.parts]) < days
+
+
+def test_a_day_whose_accounts_all_vanish_leaves_the_report(spark, data_dir, tmp_path):
+    plan = core.fund_report(spark, os.path.join(data_dir, "sf0.001"))
+    store = account_days.AccountDays(spark, str(tmp_path), plan)
+    first, second = dt.date(2018, 1, 2), dt.date(2018, 1, 3)
+    columns = "kind STRING, trade_day DATE, pid STRING, balance DOUBLE, margin DOUBLE, profit DOUBLE, fee DOUBLE, product STRING, code STRING, max_margin DOUBLE, gross DOUBLE, long DOUBLE, short DOUBLE"
+
+    def add(batch_id, *rows):
+        store.upsert(spark.createDataFrame([(*r, *[None] * (13 - len(r))) for r in rows], columns), batch_id)
+
+    add(0, ("pnl", first, "a", None, None, 5.0, 1.0), ("balances", second, "a", 8.0, 1.0), ("balances", second, "a", 8.0, 1.0))
+    assert [(r.trade_day, r.balance) for r in store.report().orderBy("trade_day").collect()] == [(first, 0.0), (second, 16.0)]
+    for _ in range(2):  # a replayed batch changes nothing
+        add(1, ("balances", first, "a", 0.0, 1.0), ("pnl", second, "a", None, None, 4.0, 0.0))
+        assert [(r.trade_day, r.balance, r.net_profit, r.net_asset_value) for r in store.report().collect()] == [(second, 16.0, 8.0, 1.5)]
+        assert [tuple(r)[:3] for r in store.account_daily().select("trade_day", "pid", "balance").collect()] == [(second, "a", 8.0)] * 2
+
+
 def test_monitor_counts_add_up_to_quarantine(spark, root, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "monitor")
     folders = _land(spark, root, landing, F.col("file_tdate") <= SPLIT)
