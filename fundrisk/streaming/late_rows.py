@@ -17,7 +17,7 @@ from fundrisk.functions import day_from_yyyymmdd
 from fundrisk.plans.incremental import read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.tables import FEEDS, typed_day
-from fundrisk.streaming.sources import feed_stream, with_trigger
+from fundrisk.streaming.sources import feed_streams, with_trigger
 
 
 def row_digest(rows: DataFrame, without: str) -> list[Column]:
@@ -49,7 +49,8 @@ def late_days(deliveries: DataFrame, n: int = 2) -> DataFrame:
 
 
 def streaming_late_rows(
-    spark: SparkSession, landing: dict[str, str], n: int = 2, state_dir: str | None = None, max_files_per_trigger: int = 64, available_now: bool = True
+    spark: SparkSession, landing: dict[str, str], n: int = 2, state_dir: str | None = None, max_files_per_trigger: int = 64, available_now: bool = True,
+    schemas: dict[str, T.StructType] | None = None,
 ) -> DataFrame:
     """Consume all landed rows of the three feeds, and return the days with late rows.
 
@@ -57,12 +58,12 @@ def streaming_late_rows(
     """
     state_dir = state_dir or job_dir(spark, "streaming_late_rows")
     queries = []
-    for feed in FEEDS:
+    for feed, rows in feed_streams(spark, landing, FEEDS, schemas, max_files_per_trigger).items():
 
         def store(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
             first_deliveries(batch).write.mode("overwrite").parquet(os.path.join(state_dir, "seen", f"feed={feed}", f"batch={batch_id}"))
 
-        writer = feed_stream(spark, landing[feed], max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(store)
+        writer = rows.writeStream.foreachBatch(store)
         queries.append(with_trigger(writer.option("checkpointLocation", os.path.join(state_dir, "_checkpoint", feed)), available_now, "1 minute").start())
     for query in queries:
         query.awaitTermination()

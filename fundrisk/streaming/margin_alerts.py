@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundrisk.config import DEFAULT_CONFIG, ReportConfig
 from fundrisk.operators.market_risk import margin_calls
@@ -20,7 +21,7 @@ from fundrisk.plans.incremental import position_deltas, read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
 from fundrisk.sources.tables import load_tables, typed_balances
-from fundrisk.streaming.sources import feed_stream, with_trigger
+from fundrisk.streaming.sources import feed_streams, with_trigger
 
 ALERT = "pid STRING, first_day DATE, alert_day DATE, shortfall DOUBLE"
 
@@ -67,6 +68,7 @@ def streaming_margin_alerts(
     state_dir: str | None = None,
     max_files_per_trigger: int = 64,
     available_now: bool = True,
+    schemas: dict[str, StructType] | None = None,
 ) -> DataFrame:
     """Consume the landed positions and balances, and return the alerts after them.
 
@@ -75,7 +77,8 @@ def streaming_margin_alerts(
     """
     plan = FundReport(load_tables(spark, root), cfg)
     state_dir = state_dir or job_dir(spark, "streaming_margin_alerts")
-    positions, balances = (select_file_days(feed_stream(spark, landing[f], max_files_per_trigger=max_files_per_trigger), plan.file_keys) for f in ("positions", "balances"))
+    streams = feed_streams(spark, landing, ("positions", "balances"), schemas, max_files_per_trigger)
+    positions, balances = (select_file_days(stream, plan.file_keys) for stream in streams.values())
     margins = position_deltas(plan, positions).select("trade_day", "pid", "code", F.col("max_margin").alias("margin"), F.lit(None).cast("double").alias("balance"))
     known = typed_balances(balances).select("trade_day", "pid", F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("margin"), "balance")
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundrisk.config import DEFAULT_CONFIG, ReportConfig
 from fundrisk.operators.audits import tagged_rows
@@ -22,7 +23,7 @@ from fundrisk.plans.incremental import read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
 from fundrisk.sources.tables import FEEDS, load_tables, typed_contracts
-from fundrisk.streaming.sources import feed_stream, with_trigger
+from fundrisk.streaming.sources import feed_streams, with_trigger
 
 
 
@@ -39,6 +40,7 @@ def streaming_feed_monitor(
     out_dir: str | None = None,
     max_files_per_trigger: int = 64,
     available_now: bool = True,
+    schemas: dict[str, StructType] | None = None,
 ) -> DataFrame:
     """Run the three monitor queries over the landing folders; return the counts per feed,
     file day and reason."""
@@ -46,8 +48,7 @@ def streaming_feed_monitor(
     out_dir = out_dir or job_dir(spark, "streaming_feed_monitor")
     codes = broadcast_if_small(typed_contracts(plan.tables.contracts).select("code").distinct(), cfg.max_broadcast_bytes)
     queries = []
-    for feed in FEEDS:
-        raw = feed_stream(spark, landing[feed], max_files_per_trigger=max_files_per_trigger)
+    for feed, raw in feed_streams(spark, landing, FEEDS, schemas, max_files_per_trigger).items():
         tagged = tagged_stream(plan, feed, raw, codes)
 
         def sink(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
