@@ -1,8 +1,8 @@
 """Days whose figures must be restated because feed rows came too late, while the feeds stream in.
 
-Exports deliver some rows again and again. Each micro-batch is reduced to the earliest file day
-of every different row, kept as a 128-bit digest; the earliest of these over all batches is when
-the row first came. Merging minima again changes nothing, so a replayed batch is harmless.
+Exports deliver some rows again and again. Each micro-batch stores the file day of every row beside a
+128-bit digest of the row, without a shuffle; a digest's earliest file day over all batches is when
+the row first came. A replayed batch overwrites its own.
 """
 
 from __future__ import annotations
@@ -31,19 +31,15 @@ def row_digest(rows: DataFrame, without: str) -> list[Column]:
     return [F.xxhash64(*values).alias("digest"), F.xxhash64(F.lit(1), *values).alias("digest2")]
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """``trade_day, digest, digest2, file_tdate``: the first file day of each different row with a trade day."""
+def deliveries(rows: DataFrame) -> DataFrame:
+    """``trade_day, digest, digest2, file_tdate`` of each row with a trade day."""
     days = rows.select(typed_day(rows).alias("trade_day"), *row_digest(rows, "file_tdate"), F.col("file_tdate").cast("int").alias("file_tdate"))
-    return _earliest(days.filter("trade_day is not null"))
+    return days.filter("trade_day is not null")
 
 
-def _earliest(days: DataFrame, *keys: str) -> DataFrame:
-    return days.groupBy(*keys, "trade_day", "digest", "digest2").agg(F.min("file_tdate").alias("file_tdate"))
-
-
-def late_days(deliveries: DataFrame, n: int = 2) -> DataFrame:
+def late_days(delivered: DataFrame, n: int = 2) -> DataFrame:
     """``feed, trade_day, late_rows, last_file_tdate`` of rows that first came more than ``n`` calendar days late."""
-    firsts = _earliest(deliveries, "feed")
+    firsts = delivered.groupBy("feed", "trade_day", "digest", "digest2").agg(F.min("file_tdate").alias("file_tdate"))
     late = firsts.filter(F.datediff(day_from_yyyymmdd(F.col("file_tdate")), "trade_day") > n)
     return late.groupBy("feed", "trade_day").agg(F.count("*").alias("late_rows"), F.max("file_tdate").alias("last_file_tdate"))
 
@@ -61,7 +57,7 @@ def streaming_late_rows(
     for feed, rows in feed_streams(spark, landing, FEEDS, schemas, max_files_per_trigger).items():
 
         def store(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
-            first_deliveries(batch).write.mode("overwrite").parquet(os.path.join(state_dir, "seen", f"feed={feed}", f"batch={batch_id}"))
+            deliveries(batch).write.mode("overwrite").parquet(os.path.join(state_dir, "seen", f"feed={feed}", f"batch={batch_id}"))
 
         writer = rows.writeStream.foreachBatch(store)
         queries.append(with_trigger(writer.option("checkpointLocation", os.path.join(state_dir, "_checkpoint", feed)), available_now, "1 minute").start())

@@ -138,3 +138,11 @@ def test_quarantine_writes_without_sorting_by_status(spark, root, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
     assert {r.feed for r in ingest.quarantine_feed_rows(spark, root).collect()} == set(FEEDS)
+
+
+def test_a_row_delivered_again_is_stored_without_a_shuffle_and_counts_once(spark):
+    rows = [("2018-01-02", "a", 1.0, day) for day in (20180109, 20180108, 20180110)] + [("2018-01-02", "b", 1.0, day) for day in (20180102, 20180109)]
+    stored = late_rows.deliveries(spark.createDataFrame(rows, "trade_day STRING, pid STRING, fee DOUBLE, file_tdate INT"))
+    assert stored.count() == len(rows)
+    found = late_rows.late_days(stored.withColumn("feed", F.lit("daily_pnl")))
+    assert [tuple(r) for r in found.collect()] == [("daily_pnl", dt.date(2018, 1, 2), 1, 20180108)]
