@@ -145,12 +145,21 @@ def liquidity_profile(valued: DataFrame, bars: DataFrame, horizons: Sequence[int
 
 def margin_calls(valued: DataFrame, balances: DataFrame) -> DataFrame:
     """Account-days whose margin, the larger side per contract, is above their balance."""
+    margins = valued.select("trade_day", "pid", "code", "margin", F.lit(None).cast("double").alias("balance"))
+    known = balances.select("trade_day", "pid", F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("margin"), "balance")
+    return margin_calls_of(margins.unionByName(known))
+
+
+def margin_calls_of(rows: DataFrame) -> DataFrame:
+    """``margin_calls`` of margins per contract and balances in one table; balances are the rows without a contract.
+
+    Both are reduced together, so that no join is needed.
+    """
     keys = ["trade_day", "pid"]
-    required = valued.groupBy(*keys, "code").agg(F.max("margin").alias("margin"))
-    required = required.groupBy(*keys).agg(F.sum(z("margin")).alias("required_margin"))
-    known = balances.filter("balance is not null").groupBy(*keys).agg(F.max("balance").alias("balance"))
-    calls = known.join(required, keys).filter("required_margin > balance")
-    return calls.select(*keys, "balance", "required_margin", (F.col("required_margin") - F.col("balance")).alias("shortfall"))
+    held = F.col("code").isNotNull()
+    largest = rows.dropna(subset=keys).groupBy(*keys, "code").agg(F.max("margin").alias("margin"), F.max("balance").alias("balance"))
+    days = largest.groupBy(*keys).agg(F.max("balance").alias("balance"), F.sum(F.when(held, z("margin"))).alias("required_margin"))
+    return days.filter("required_margin > balance").withColumn("shortfall", F.col("required_margin") - F.col("balance"))
 
 
 def exposure_changes(valued: DataFrame) -> DataFrame:

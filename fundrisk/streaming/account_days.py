@@ -24,7 +24,7 @@ from fundrisk.plans.incremental import K, account_days, feed_deltas, read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
 from fundrisk.sources.tables import FEEDS, load_tables
-from fundrisk.streaming.sources import feed_streams, with_trigger
+from fundrisk.streaming.sources import feed_streams, lists_in_few_tasks, with_trigger
 
 ACCOUNT_COLUMNS = (
     "trade_day",
@@ -134,6 +134,7 @@ def start_account_stream(
     return with_trigger(writer, available_now, interval).queryName(f"account_days_{os.path.basename(state_dir)}").start()
 
 
+@lists_in_few_tasks
 def run_account_stream(
     spark: SparkSession,
     root: str,

@@ -17,7 +17,7 @@ from fundrisk.functions import day_from_yyyymmdd
 from fundrisk.plans.incremental import read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.tables import FEEDS, typed_day
-from fundrisk.streaming.sources import feed_streams, with_trigger
+from fundrisk.streaming.sources import feed_streams, lists_in_few_tasks, with_trigger
 
 
 def row_digest(rows: DataFrame, without: str) -> list[Column]:
@@ -44,6 +44,7 @@ def late_days(delivered: DataFrame, n: int = 2) -> DataFrame:
     return late.groupBy("feed", "trade_day").agg(F.count("*").alias("late_rows"), F.max("file_tdate").alias("last_file_tdate"))
 
 
+@lists_in_few_tasks
 def streaming_late_rows(
     spark: SparkSession, landing: dict[str, str], n: int = 2, state_dir: str | None = None, max_files_per_trigger: int = 64, available_now: bool = True,
     schemas: dict[str, T.StructType] | None = None,

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundrisk.config import DEFAULT_CONFIG, ReportConfig
-from fundrisk.operators.market_risk import margin_calls
+from fundrisk.operators.market_risk import margin_calls_of
 from fundrisk.plans.fund_report import FundReport
 from fundrisk.plans.incremental import position_deltas, read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
 from fundrisk.sources.tables import load_tables, typed_balances
-from fundrisk.streaming.sources import feed_streams, with_trigger
+from fundrisk.streaming.sources import feed_streams, lists_in_few_tasks, with_trigger
 
 ALERT = "pid STRING, first_day DATE, alert_day DATE, shortfall DOUBLE"
+SEEN = "trade_day DATE, pid STRING, code STRING, margin DOUBLE, balance DOUBLE, batch BIGINT"
 
 
 def margin_alerts(calls: DataFrame, report_days: DataFrame, n: int = 3) -> DataFrame:
@@ -45,12 +46,6 @@ def _maxima(rows: DataFrame) -> DataFrame:
     return rows.groupBy("trade_day", "pid", "code").agg(F.max("margin").alias("margin"), F.max("balance").alias("balance"))
 
 
-def _current(rows: DataFrame, report_days: DataFrame, n: int) -> DataFrame:
-    """The alerts that follow from stored maxima; balances are the rows without a contract."""
-    calls = margin_calls(rows.filter("code is not null"), rows.filter("code is null"))
-    return margin_alerts(calls, report_days, n)
-
-
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The alerts as they stand after the latest batch: each account's newest list."""
     lists = read_stored(spark, os.path.join(state_dir, "alerts"))
@@ -59,6 +54,7 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return lists.groupBy("pid").agg(F.max_by("alerts", "batch").alias("alerts")).select(F.inline("alerts")).select("pid", "first_day", "alert_day", "shortfall")
 
 
+@lists_in_few_tasks
 def streaming_margin_alerts(
     spark: SparkSession,
     root: str,
@@ -82,16 +78,24 @@ def streaming_margin_alerts(
     margins = position_deltas(plan, positions).select("trade_day", "pid", "code", F.col("max_margin").alias("margin"), F.lit(None).cast("double").alias("balance"))
     known = typed_balances(balances).select("trade_day", "pid", F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("margin"), "balance")
 
+    # One row per report day, kept so that batches need not work out the calendar again.
+    report_days = plan.report_days.select("trade_day").coalesce(1).persist()
+
     def update(batch: DataFrame, batch_id: int) -> None:
         seen = os.path.join(state_dir, "seen")
         _maxima(batch).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
-        touched = spark.read.parquet(f"{seen}/batch={batch_id}").select("pid").distinct()
-        own = _maxima(spark.read.parquet(seen).filter(F.col("batch") <= batch_id).join(touched, "pid", "left_semi"))
+        stored = spark.read.schema(SEEN).parquet(seen)
+        touched = stored.filter(F.col("batch") == batch_id).select("pid").distinct()
+        # Dealt by account once; all later groups lie within accounts.
+        own = stored.filter(F.col("batch") <= batch_id).join(touched, "pid", "left_semi").repartition("pid")
         alert = F.struct(F.col("pid").alias("pid"), "first_day", "alert_day", "shortfall")
-        lists = _current(own, plan.report_days, n).groupBy("pid").agg(F.collect_list(alert).alias("alerts"))
+        lists = margin_alerts(margin_calls_of(own), report_days, n).groupBy("pid").agg(F.collect_list(alert).alias("alerts"))
         # An account without alerts gets an empty list, which takes back earlier ones.
         touched.join(lists, "pid", "left").withColumn("alerts", F.coalesce("alerts", F.array())).write.mode("overwrite").parquet(os.path.join(state_dir, "alerts", f"batch={batch_id}"))
 
     writer = margins.unionByName(known).writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
-    with_trigger(writer, available_now, "1 minute").start().awaitTermination()
+    try:
+        with_trigger(writer, available_now, "1 minute").start().awaitTermination()
+    finally:
+        report_days.unpersist()
     return current_alerts(spark, state_dir)

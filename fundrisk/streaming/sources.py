@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -27,6 +30,26 @@ def feed_streams(
     return {f: feed_stream(spark, landing[f], (schemas or {}).get(f), max_files_per_trigger) for f in feeds}
 
 
+def lists_in_few_tasks(job: Callable) -> Callable:
+    """Decorate a job of ``(spark, ...)`` so that folders are listed with one task per core.
+
+    Spark otherwise starts a task for each daily folder, several times per stream, and for each file of a
+    micro-batch. The session's own setting is back in place when the job ends.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(setting, before)
+
+    return run
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     """Drain what has landed and stop (``available_now``), or poll every ``interval``."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

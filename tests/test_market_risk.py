@@ -54,6 +54,15 @@ def test_margin_calls(spark):
     assert {tuple(r) for r in found.collect()} == {(D[0], "A", 100.0, 110.0, 10.0), (D[0], "a", 0.0, 5.0, 5.0), (D[1], "A", -1.0, 0.0, 1.0)}
 
 
+def test_margins_and_balances_are_compared_without_a_join(spark, capsys):
+    rows = spark.createDataFrame([(D[0], "A", "rb1805", 60.0, None), (D[0], "A", "rb1805", 50.0, None), (D[0], "A", None, None, 40.0), (None, "A", "rb1805", 9.0, None), (None, "A", None, None, 1.0)],
+                                 "trade_day DATE, pid STRING, code STRING, margin DOUBLE, balance DOUBLE")
+    found = market_risk.margin_calls_of(rows)
+    assert [tuple(r) for r in found.collect()] == [(D[0], "A", 40.0, 60.0, 20.0)]
+    market_risk.margin_calls(rows.filter("code is not null"), rows.filter("code is null")).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_liquidity(spark):
     valued = [(D[4], "A", "rb1805", "Long", "rb", 60, 600.0, 1.0), (D[4], "B", "rb1805", "x", "rb", None, None, 1.0), (D[4], "B", "rb1810", "Short", "rb", 1, 50.0, 1.0), (D[4], "B", "cu1805", "Short", "cu", 0, 5.0, 1.0)]
     found = market_risk.liquidity_profile(spark.createDataFrame(valued, VALUED), bars(spark), (1, 100)).orderBy("horizon_days").collect()

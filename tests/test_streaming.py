@@ -113,6 +113,23 @@ def test_alerts_after_late_files_and_a_restart_equal_the_batch_job(spark, root,
     assert _same(found, expected, expected.columns) is None
 
 
+def test_daily_folders_are_listed_with_a_task_per_core(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    folders = _land(spark, root, str(tmp_path / "landing"), F.col("file_tdate") < 20180115)
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    context.setJobGroup("alerts", "margin alerts of a few days")
+    try:
+        margin_alerts.streaming_margin_alerts(spark, root, folders, schemas={f: spark.read.parquet(table_path(root, f)).schema for f in FEEDS})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("alerts") for s in tracker.getJobInfo(job).stageIds]
+    assert len(os.listdir(folders["positions"])) > 2 * context.defaultParallelism
+    assert 0 < max(s.numTasks for s in stages if s) <= context.defaultParallelism
+    assert spark.conf.get(setting) == before
+
+
 def test_late_rows_count_once(spark, root, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     folders = _land(spark, root, landing, F.col("file_tdate") > SPLIT)
