@@ -23,8 +23,7 @@ from fundrisk.plans.incremental import read_stored
 from fundrisk.session import job_dir
 from fundrisk.sources.calendar import select_file_days
 from fundrisk.sources.tables import FEEDS, load_tables, typed_contracts
-from fundrisk.streaming.sources import feed_streams, with_trigger
-
+from fundrisk.streaming.sources import feed_streams, lists_in_few_tasks, with_trigger
 
 
 def tagged_stream(plan: FundReport, feed: str, raw: DataFrame, known_codes: DataFrame) -> DataFrame:
@@ -32,6 +31,7 @@ def tagged_stream(plan: FundReport, feed: str, raw: DataFrame, known_codes: Data
     return tagged_rows(feed, select_file_days(raw, plan.file_keys), known_codes)
 
 
+@lists_in_few_tasks
 def streaming_feed_monitor(
     spark: SparkSession,
     root: str,
@@ -52,18 +52,11 @@ def streaming_feed_monitor(
         tagged = tagged_stream(plan, feed, raw, codes)
 
         def sink(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
-            batch = batch.persist()
-            try:
-                bad = batch.filter(F.col("reason") != "ok")
-                bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined", feed, f"batch={batch_id}"))
-                counts = batch.groupBy(F.col("file_tdate").cast("int").alias("file_tdate"), "reason").agg(
-                    F.count(F.lit(1)).alias("rows")
-                )
-                counts.coalesce(1).write.mode("overwrite").parquet(
-                    os.path.join(out_dir, "counts", f"feed={feed}", f"batch={batch_id}")
-                )
-            finally:
-                batch.unpersist()
+            # Reading the files twice costs less than keeping all columns of a batch in memory.
+            bad = batch.filter(F.col("reason") != "ok")
+            bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined", feed, f"batch={batch_id}"))
+            counts = batch.groupBy(F.col("file_tdate").cast("int").alias("file_tdate"), "reason").agg(F.count(F.lit(1)).alias("rows"))
+            counts.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "counts", f"feed={feed}", f"batch={batch_id}"))
 
         writer = tagged.writeStream.foreachBatch(sink).option(
             "checkpointLocation", os.path.join(out_dir, "_checkpoint", feed)

@@ -93,6 +93,18 @@ def test_monitor_counts_add_up_to_quarantine(spark, root, tmp_path):
     assert _same(totals, ingest.quarantine_feed_rows(spark, root), ["feed", "reason", "rows"]) is None
 
 
+def test_monitor_does_not_keep_batches_in_memory(spark, data_dir, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("all columns of a batch would be kept")
+
+    root, out = os.path.join(data_dir, "odd"), str(tmp_path / "monitor")
+    folders = _land(spark, root, str(tmp_path / "landing"), F.col("file_tdate") <= SPLIT)
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    bad = monitor.streaming_feed_monitor(spark, root, folders, out_dir=out).filter("reason != 'ok'").groupBy("feed").agg(F.sum("rows").alias("rows"))
+    written = {feed: spark.read.parquet(os.path.join(out, "quarantined", feed)).count() for feed in FEEDS}
+    assert {r.feed: r.rows for r in bad.collect()} == {feed: n for feed, n in written.items() if n}
+
+
 def test_alert_once_per_run_of_short_days(spark):
     days = [dt.date(2018, 1, d) for d in range(1, 11)]
     calendar = spark.createDataFrame([(d,) for d in days], "trade_day DATE")
