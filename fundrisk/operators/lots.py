fifo_realised_profit: work out the lots of each holding once

Symptom: The job shuffled far more than it read, and scanned the positions six times.
Evidence: The price lookup worked out the matches a second time. A null filter on its codes kept Spark from reusing the shuffles, and long and other sides were summed in separate scans.
Fix: All sides are summed in one pass, the price lookup takes its days from the same lot changes and reuses their shuffles, and closes and wanted days are merged by one grouping instead of two. The as-of lookup of valued_positions_last_close changes with it; its own figures were not measured.
Effect: at 1 GB of input CPU 1179 -> 846 s, shuffle 4.58 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.17 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 2013 -> 2013 MB; at 6 GB of input CPU 5302 -> 3362 s, shuffle 27.82 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.00 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1078 -> 840 s, shuffle 4.58 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.17 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 2013 -> 2013 MB.

@@ -68,6 +68,13 @@ def lot_changes(lots: DataFrame) -> DataFrame:
     return events.select(*HOLDING, "event.*").filter("change != 0")
 
 
+def _side_changes(lots: DataFrame) -> DataFrame:
+    """``lot_changes`` of long and short sides, with lots below 0 counting as 0."""
+    # Other sides still make the day one of the account's.
+    counted = F.when(F.col("dir").isin("Long", "Short"), F.greatest("lots", F.lit(0))).otherwise(0)
+    return lot_changes(lots.filter("dir is not null").withColumn("lots", counted))
+
+
 def fifo_matches(lots: DataFrame) -> DataFrame:
     """``pid, code, dir, open_day, close_day, lots``: lots closed, matched with the earliest ones opened.
 
@@ -75,10 +82,7 @@ def fifo_matches(lots: DataFrame) -> DataFrame:
     and each piece belongs to the open and the close whose sums reach its end first, so the
     match needs no join of opens with closes. Lots below 0 count as 0; only long and short sides count.
     """
-    sided = lots.filter(F.col("dir").isin("Long", "Short")).withColumn("lots", F.greatest("lots", F.lit(0)))
-    # Other sides still make the day one of the account's.
-    others = lots.filter(~F.col("dir").isin("Long", "Short")).withColumn("lots", F.lit(0).cast("long"))
-    changes = lot_changes(sided.unionByName(others)).withColumn("opens", F.col("change") > 0)
+    changes = _side_changes(lots).withColumn("opens", F.col("change") > 0)
     sums = Window.partitionBy(*HOLDING, "opens").orderBy("trade_day")
     ends = changes.withColumn("end", F.sum(F.abs("change")).over(sums)).groupBy(*HOLDING, "end").agg(
         F.max(F.when(F.col("opens"), F.col("trade_day"))).alias("open_day"), F.max(F.when(~F.col("opens"), F.col("trade_day"))).alias("close_day")
@@ -106,7 +110,9 @@ def fifo_profit(lots: DataFrame, contracts: DataFrame, bars: DataFrame) -> DataF
     """
     matches = fifo_matches(lots)
     last = bars.agg(F.max("trade_day").alias("last_day"))
-    days = matches.select("code", F.explode(F.array("open_day", "close_day")).alias("trade_day"))
+    # Lots open and close on days with changes. A null code has no price; as "" it needs no filter, which
+    # would keep this from sharing the shuffles of the matches.
+    days = _side_changes(lots).select(F.coalesce("code", F.lit("")).alias("code"), "trade_day")
     prices = last_close_prices(days, bars).join(F.broadcast(last), F.col("trade_day") <= F.col("last_day")).select("trade_day", "code", "close")
     priced = matches
     for end in ("open", "close"):

@@ -31,18 +31,16 @@ def last_close_prices(keys: DataFrame, bars: DataFrame) -> DataFrame:
     """For each ``(trade_day, code)`` key, the latest non-null close on or before it.
 
     Returns ``trade_day, code, close, price_day``; keys with no earlier bar are dropped.
-    Bars and keys of one contract are merged in day order (a bar sorts before a key of the
-    same day) and the last bar seen is carried forward.
+    Bars and keys are merged into one row per contract and day, and the last close seen is
+    carried forward in day order.
     """
-    closes = daily_closes(bars).select("trade_day", "code", F.lit(0).alias("_is_key"), F.struct(F.col("trade_day").alias("day"), "close").alias("_bar"))
-    wanted = keys.select("trade_day", "code").distinct().select(
-        "trade_day", "code", F.lit(1).alias("_is_key"), F.lit(None).cast("struct<day:date,close:double>").alias("_bar")
-    )
-    w = Window.partitionBy("code").orderBy("trade_day", "_is_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = closes.unionByName(wanted).withColumn("_last", F.last("_bar", ignorenulls=True).over(w))
-    return merged.filter((F.col("_is_key") == 1) & F.col("_last").isNotNull()).select(
-        "trade_day", "code", F.col("_last.close").alias("close"), F.col("_last.day").alias("price_day")
-    )
+    closes = bars.filter("close is not null").select("trade_day", "code", "close", F.lit(False).alias("_is_key"))
+    wanted = keys.select("trade_day", "code", F.lit(None).cast("double").alias("close"), F.lit(True).alias("_is_key"))
+    merged = closes.unionByName(wanted).groupBy("trade_day", "code").agg(F.max("close").alias("close"), F.max("_is_key").alias("_is_key"))
+    w = Window.partitionBy("code").orderBy("trade_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bar = F.when(F.col("close").isNotNull(), F.struct("close", F.col("trade_day").alias("day")))
+    priced = merged.withColumn("_last", F.last(bar, ignorenulls=True).over(w)).filter(F.col("_is_key") & F.col("_last").isNotNull())
+    return priced.select("trade_day", "code", F.col("_last.close").alias("close"), F.col("_last.day").alias("price_day"))
 
 
 def valued_at_last_close(positions: DataFrame, contracts: DataFrame, products: DataFrame, bars: DataFrame) -> DataFrame:

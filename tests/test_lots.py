@@ -35,6 +35,26 @@ def test_profit_of_closed_lots(spark):
     assert found == {(D[0], D[1], 3, 100.0, 100.0, 0.0), (D[0], D[5], 2, 100.0, None, None)}
 
 
+def test_missing_codes_and_sides(spark):
+    rows = [(D[0], "A", None, "Long", 2), (D[0], "A", "", "Long", 1), (D[0], "A", "rb1805", "Long", 4), (D[1], "A", "x1", None, 3), (D[2], "A", "x1", "Net", 3)]
+    bars = spark.createDataFrame([(D[0], "", 7.0), (D[0], "rb1805", 5.0), (D[1], "rb1805", 6.0), (D[2], "rb1805", None), (D[3], "x1", 1.0)], "trade_day DATE, code STRING, close DOUBLE")
+    contracts = spark.createDataFrame([("rb1805", 10.0), ("", 1.0)], "code STRING, multiple DOUBLE")
+    found = {tuple(r)[1:] for r in lots.fifo_profit(frame(spark, rows), contracts, bars).collect()}
+    # A row without a side doesn't make its day one of the account's, and a missing code has no price.
+    closed = ("Long", D[0], D[2])
+    assert found == {(None, *closed, 2, None, None, None), ("", *closed, 1, 7.0, 7.0, 0.0), ("rb1805", *closed, 4, 5.0, 6.0, 40.0)}
+
+
+def test_holdings_are_shuffled_once_for_profit(spark, capsys):
+    bars = spark.createDataFrame([(D[0], "x1", 100.0)], "trade_day DATE, code STRING, close DOUBLE")
+    contracts = spark.createDataFrame([("x1", 10.0)], "code STRING, multiple DOUBLE")
+    profit = lots.fifo_profit(frame(spark, [(D[0], "A", "x1", "Long", 5), (D[1], "A", "x1", "Long", 2)]), contracts, bars)
+    assert profit.count() == len(profit.collect()) == 1
+    profit.explain()
+    ran = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len([line for line in ran.splitlines() if "+- Exchange hashpartitioning(pid" in line and "code" in line]) == 1
+
+
 def test_rolls_go_to_the_next_expiry(spark):
     expiry = {"rb1801": D[2], "rb1803": dt.date(2018, 3, 1), "rb1805": dt.date(2018, 5, 1), "rb1809": dt.date(2018, 9, 1), "cu1809": dt.date(2018, 9, 1)}
     before = {"rb1801": 4, "rb1805": 3}
