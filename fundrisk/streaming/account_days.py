@@ -49,6 +49,8 @@ REPORT_COLUMNS = (
     "net_asset_value",
 )
 
+KINDS = ("balances", "pnl", "codes")
+
 
 def merged_deltas(rows: DataFrame) -> DataFrame:
     """Row-level deltas reduced in one pass: P&L per account-day, positions per contract, and
@@ -76,13 +78,34 @@ class AccountDays:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _add_deltas(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the deltas of a batch; return them, and those of all batches.
+
+        Each kind has a folder of its own, since account-days are worked out from one kind at a time. A store
+        that began without these folders goes on without them.
+        """
+        spark, path = rows.sparkSession, os.path.join(self.path, "deltas")
+        schema = StructType([f for f in rows.schema if f.name != "kind"]).add("batch", "long").add("kind", "string")
+        before = read_stored(spark, path, schema)
+        by_kind = before is None or before.columns[-1] == "kind"
+        # Each task keeps a file of each kind open. Otherwise it would sort its rows first.
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        setting = spark.conf.get(open_files)
+        spark.conf.set(open_files, len(KINDS))
+        try:
+            own = os.path.join(path, f"batch={batch_id}")
+            rows.write.mode("overwrite").partitionBy(*(["kind"] if by_kind else [])).parquet(own)
+        finally:
+            spark.conf.set(open_files, setting)
+        return self.spark.read.schema(rows.schema).parquet(own), self.spark.read.schema(schema).parquet(path)
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of row-level deltas, and renew the days that it touches and the report."""
-        own = self._write(merged_deltas(batch), "deltas", batch_id)
+        own, deltas = self._add_deltas(merged_deltas(batch), batch_id)
         days = [r["trade_day"] for r in own.filter("trade_day is not null").select("trade_day").distinct().collect()]
         if not days:
             return
-        deltas = self._stored("deltas").filter((F.col("batch") <= batch_id) & F.col("trade_day").isin(days))
+        deltas = deltas.filter((F.col("batch") <= batch_id) & F.col("trade_day").isin(days))
         deltas = deltas.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
         table = self._write(account_days(deltas, self.plan.cfg), "account_days", batch_id)
 

@@ -82,6 +82,21 @@ def test_a_day_whose_accounts_all_vanish_leaves_the_report(spark, data_dir, tmp_
         assert [tuple(r)[:3] for r in store.account_daily().select("trade_day", "pid", "balance").collect()] == [(second, "a", 8.0)] * 2
 
 
+def test_kinds_of_deltas_lie_apart_unless_the_store_began_otherwise(spark, data_dir, tmp_path):
+    plan, day = core.fund_report(spark, os.path.join(data_dir, "sf0.001")), dt.date(2018, 1, 2)
+    columns = "kind STRING, trade_day DATE, pid STRING, balance DOUBLE, margin DOUBLE, profit DOUBLE, fee DOUBLE, product STRING, code STRING, max_margin DOUBLE, gross DOUBLE, long DOUBLE, short DOUBLE"
+    balance = spark.createDataFrame([("balances", day, "a", 8.0, 1.0, *[None] * 8)], columns)
+    pnl = spark.createDataFrame([("pnl", day, "a", None, None, 5.0, 1.0, *[None] * 6)], columns)
+    new, old = tmp_path / "new", tmp_path / "old"
+    account_days.merged_deltas(balance.limit(0)).write.parquet(str(old / "deltas" / "batch=0"))
+    for state, folders in ((new, {"kind=balances", "kind=pnl"}), (old, {"batch=1", "batch=2"})):
+        store = account_days.AccountDays(spark, str(state), plan)
+        for batch_id, batch in enumerate((balance.limit(0), balance, pnl)):
+            store.upsert(batch, batch_id) if batch_id or state == new else None
+        assert {p.parent.name for p in (state / "deltas").rglob("*.parquet")} - {"batch=0"} == folders
+        assert [(r.trade_day, r.balance, r.net_profit) for r in store.report().collect()] == [(day, 8.0, 4.0)]
+
+
 def test_monitor_counts_add_up_to_quarantine(spark, root, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "monitor")
     folders = _land(spark, root, landing, F.col("file_tdate") <= SPLIT)
